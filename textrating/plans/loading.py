@@ -148,3 +148,91 @@ __all__ = [
     "random_split", "split_counts", "label_distribution", "split_leakage", "prefix_lines", "prefix_subset",
     "review_subsets",
 ]
+
+
+# DuckDB statements over the raw tables that state what the loading and split jobs return.
+
+LOADED_REVIEWS_CTE = """
+parsed AS (
+    SELECT line_no, src_file, loaded_at, line,
+           coalesce(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' END, false) AS is_object
+    FROM review_lines
+),
+fields AS (
+    SELECT line_no, src_file, loaded_at, is_object,
+           CASE WHEN is_object THEN json_extract_string(line, '$.review_id') END AS review_id,
+           CASE WHEN is_object THEN json_extract_string(line, '$.text') END AS text,
+           CASE WHEN is_object THEN
+               CASE WHEN json_type(line, '$.stars') = 'VARCHAR'
+                        THEN TRY_CAST(trim(json_extract_string(line, '$.stars')) AS DOUBLE)
+                    WHEN json_type(line, '$.stars') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+                        THEN TRY_CAST(json_extract(line, '$.stars') AS DOUBLE)
+               END
+           END AS label
+    FROM parsed
+),
+categorized AS (
+    SELECT *, CASE WHEN NOT is_object THEN 'not_object'
+                   WHEN text IS NULL THEN 'null_text'
+                   WHEN label IS NULL OR isnan(label) THEN 'bad_label'
+                   ELSE 'kept' END AS category
+    FROM fields
+),
+reviews AS (
+    SELECT line_no, review_id, text, label FROM categorized WHERE category = 'kept'
+),
+split AS (
+    SELECT *, CASE WHEN ('0x' || substr(md5('42:' || coalesce(review_id, text)), 1, 8))::BIGINT
+                        / 4294967296.0 < 0.8 THEN 'train' ELSE 'test' END AS side
+    FROM reviews
+)"""
+
+LOADED_REVIEWS_SQL = f"WITH {LOADED_REVIEWS_CTE} SELECT line_no, review_id, text, label FROM reviews"
+
+LOAD_REPORT_SQL = f"""WITH {LOADED_REVIEWS_CTE}
+SELECT count(*) AS lines,
+       count(*) FILTER (WHERE category = 'not_object') AS not_object,
+       count(*) FILTER (WHERE category = 'null_text') AS null_text,
+       count(*) FILTER (WHERE category = 'bad_label') AS bad_label,
+       count(*) FILTER (WHERE category = 'kept') AS kept,
+       count(*) FILTER (WHERE category = 'kept' AND regexp_matches(text, '^[ \\t\\n\\x0B\\f\\r]*$')) AS blank_text,
+       count(*) FILTER (WHERE category = 'kept' AND review_id IS NULL) AS null_id
+FROM categorized"""
+
+LOAD_REPORT_BY_FILE_SQL = f"""WITH {LOADED_REVIEWS_CTE}
+SELECT src_file, count(*) AS lines,
+       count(*) FILTER (WHERE category = 'not_object') AS not_object,
+       count(*) FILTER (WHERE category = 'null_text') AS null_text,
+       count(*) FILTER (WHERE category = 'bad_label') AS bad_label,
+       count(*) FILTER (WHERE category = 'kept') AS kept,
+       min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded,
+       (count(*) FILTER (WHERE category = 'kept'))::DOUBLE / count(*) AS kept_share
+FROM categorized GROUP BY src_file"""
+
+TRAIN_TEST_SPLIT_SQL = f"WITH {LOADED_REVIEWS_CTE} SELECT line_no, review_id, side FROM split"
+
+SPLIT_COUNTS_SQL = f"""WITH {LOADED_REVIEWS_CTE}
+SELECT count(*) AS reviews, count(*) FILTER (WHERE side = 'train') AS train,
+       count(*) FILTER (WHERE side = 'test') AS test
+FROM split"""
+
+LABEL_DISTRIBUTION_SQL = f"""WITH {LOADED_REVIEWS_CTE}
+SELECT label, count(*) AS reviews, count(*) FILTER (WHERE side = 'train') AS train,
+       count(*) FILTER (WHERE side = 'test') AS test,
+       count(*)::DOUBLE / (SELECT count(*) FROM split) AS share
+FROM split GROUP BY label"""
+
+SPLIT_LEAKAGE_SQL = f"""WITH {LOADED_REVIEWS_CTE}
+SELECT text, count(*) FILTER (WHERE side = 'train') AS train_rows,
+       count(*) FILTER (WHERE side = 'test') AS test_rows
+FROM split GROUP BY text
+HAVING count(*) FILTER (WHERE side = 'train') > 0 AND count(*) FILTER (WHERE side = 'test') > 0"""
+
+REPEATED_REVIEW_IDS_SQL = f"""WITH {LOADED_REVIEWS_CTE}
+SELECT review_id, count(*) AS rows, count(DISTINCT (text, label)) AS versions,
+       min(line_no) AS first_line, max(line_no) AS last_line
+FROM reviews WHERE review_id IS NOT NULL GROUP BY review_id HAVING count(*) > 1"""
+
+PREFIX_SUBSET_1000_SQL = """
+SELECT row_number() OVER (ORDER BY line_no) AS position, line_no, src_file, loaded_at, line
+FROM review_lines ORDER BY line_no LIMIT 1000"""

@@ -138,3 +138,101 @@ def export_predictions(spark: SparkSession, base_dir: str, target: str | None =
     path = os.path.join(out, "predictions")
     sinks.write_prediction_csv(records, path, partition_cols=["run_id", "model"])
     return sinks.read_prediction_csv(spark, path, partition_cols=["run_id", "model"])
+
+
+# DuckDB statements over the prediction exports that state what the report jobs return.
+
+STAR_SQL = "greatest(1.0, least(5.0, round(prediction)))"
+BUCKET_SQL = "CASE WHEN {c} <= 2 THEN 0 WHEN {c} <= 3 THEN 1 ELSE 2 END"
+
+STAR_ROUNDING_SQL = f"""
+SELECT run_id, model, review_id, prediction, {STAR_SQL} AS prediction_rounded
+FROM prediction_exports WHERE model IN ('dt', 'rf')"""
+
+STAR_BUCKET_SQL = f"""
+SELECT run_id, model, review_id, {BUCKET_SQL.format(c='actual')} AS actual_bucket,
+       {BUCKET_SQL.format(c=STAR_SQL)} AS predicted_bucket
+FROM prediction_exports WHERE model IN ('dt', 'rf')"""
+
+HIT_FLAGS_SQL = f"""
+WITH s AS (SELECT *, {STAR_SQL} AS star FROM prediction_exports WHERE model IN ('dt', 'rf'))
+SELECT run_id, model, review_id, actual, star AS prediction_rounded,
+       CASE WHEN star = actual THEN 1.0 ELSE 0.0 END::DOUBLE AS correct,
+       CASE WHEN abs(star - actual) <= 1 THEN 1.0 ELSE 0.0 END::DOUBLE AS within1,
+       CASE WHEN {BUCKET_SQL.format(c='star')} = {BUCKET_SQL.format(c='actual')} THEN 1.0 ELSE 0.0 END::DOUBLE
+           AS bucket_ok
+FROM s"""
+
+RATING_METRICS_SQL = f"""
+WITH s AS (SELECT *, {STAR_SQL} AS star FROM prediction_exports WHERE model IN ('dt', 'rf'))
+SELECT run_id, model, count(*) AS rows,
+       sqrt(avg((prediction - actual) * (prediction - actual))) AS rmse,
+       avg(abs(prediction - actual)) AS mae,
+       avg(CASE WHEN star = actual THEN 1.0 ELSE 0.0 END) AS rounded_accuracy,
+       avg(CASE WHEN abs(star - actual) <= 1 THEN 1.0 ELSE 0.0 END) AS within1_accuracy,
+       avg(CASE WHEN {BUCKET_SQL.format(c='star')} = {BUCKET_SQL.format(c='actual')} THEN 1.0 ELSE 0.0 END)
+           AS bucket3_accuracy
+FROM s GROUP BY run_id, model"""
+
+METRICS_BY_STAR_SQL = f"""
+WITH s AS (SELECT *, {STAR_SQL} AS star FROM prediction_exports WHERE model IN ('dt', 'rf'))
+SELECT run_id, model, actual, count(*) AS rows,
+       sqrt(avg((prediction - actual) * (prediction - actual))) AS rmse,
+       avg(abs(prediction - actual)) AS mae,
+       avg(CASE WHEN star = actual THEN 1.0 ELSE 0.0 END) AS rounded_accuracy,
+       avg(prediction) AS mean_prediction
+FROM s GROUP BY run_id, model, actual"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH s AS (SELECT *, {STAR_SQL} AS star FROM prediction_exports WHERE model IN ('dt', 'rf')),
+c AS (SELECT run_id, model, actual, star AS predicted_star, count(*) AS rows FROM s
+      GROUP BY run_id, model, actual, star)
+SELECT *, rows::DOUBLE / sum(rows) OVER (PARTITION BY run_id, model) AS share FROM c"""
+
+COMPARE_MODELS_SQL = """
+SELECT d.run_id, d.review_id, d.actual, d.prediction AS pred_dt, r.prediction AS pred_rf,
+       greatest(1.0, least(5.0, round(d.prediction))) AS pred_dt_rounded,
+       greatest(1.0, least(5.0, round(r.prediction))) AS pred_rf_rounded
+FROM prediction_exports d JOIN prediction_exports r
+  ON d.run_id = r.run_id AND d.review_id = r.review_id
+WHERE d.model = 'dt' AND r.model = 'rf'"""
+
+WORST_ERRORS_SQL = f"""
+WITH c AS ({COMPARE_MODELS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY
+        CASE WHEN isnan(abs(actual - pred_rf)) THEN 1 ELSE 0 END DESC, abs(actual - pred_rf) DESC,
+        review_id, pred_dt, actual)::INTEGER AS rank FROM c)
+SELECT run_id, rank, review_id, actual, pred_dt, pred_rf, pred_dt_rounded, pred_rf_rounded
+FROM r WHERE rank <= 20"""
+
+MODEL_AGREEMENT_SQL = f"""
+WITH c AS ({COMPARE_MODELS_SQL})
+SELECT run_id, count(*) AS pairs,
+       avg(CASE WHEN pred_dt_rounded = pred_rf_rounded THEN 1.0 ELSE 0.0 END) AS same_star,
+       avg(CASE WHEN pred_dt_rounded = actual AND pred_rf_rounded <> actual THEN 1.0 ELSE 0.0 END)
+           AS dt_only_correct,
+       avg(CASE WHEN pred_rf_rounded = actual AND pred_dt_rounded <> actual THEN 1.0 ELSE 0.0 END)
+           AS rf_only_correct,
+       avg(CASE WHEN pred_dt_rounded <> actual AND pred_rf_rounded <> actual THEN 1.0 ELSE 0.0 END)
+           AS both_wrong
+FROM c GROUP BY run_id"""
+
+CLASSIFIER_ACCURACY_SQL = """
+SELECT run_id, model, count(*) AS rows,
+       count(*) FILTER (WHERE actual IN (1.0, 2.0, 3.0, 4.0, 5.0)) AS labelled,
+       avg(CASE WHEN prediction + 1 = actual THEN 1.0 ELSE 0.0 END) AS accuracy,
+       avg(CASE WHEN abs(prediction + 1 - actual) <= 1 THEN 1.0 ELSE 0.0 END) AS within1_accuracy
+FROM prediction_exports WHERE model IN ('dtc', 'rfc') GROUP BY run_id, model"""
+
+RUN_LEADERBOARD_SQL = f"""
+WITH m AS ({RATING_METRICS_SQL}),
+p AS (SELECT run_id, max(rmse) FILTER (WHERE model = 'rf') AS rf_rmse,
+             max(rmse) FILTER (WHERE model = 'dt') AS dt_rmse,
+             bool_or(model = 'rf') AS has_rf
+      FROM m GROUP BY run_id),
+j AS (SELECT p.*, c.name, c.num_features, c.max_depth, c.num_trees, c.train_fraction
+      FROM p JOIN run_configs c USING (run_id) WHERE has_rf)
+SELECT run_id,
+       dense_rank() OVER (ORDER BY CASE WHEN isnan(rf_rmse) THEN 1 ELSE 0 END, rf_rmse)::INTEGER AS position,
+       name, num_features, max_depth, num_trees, train_fraction, rf_rmse, dt_rmse
+FROM j"""
