@@ -3,8 +3,9 @@
 Training settings follow the original job: variance impurity, at most 32 bins per
 feature, at least one row per node, no minimum gain; the forest draws a bootstrap
 sample of full size per tree and considers a third of the features per node (all of
-them when it has one tree). Node-id caching with periodic checkpoints keeps the
-lineage of deep trees short and lets training survive lost executors.
+them when it has one tree). Deep trees (more than 10 levels) cache node ids per row
+with periodic checkpoints, which keeps their lineage short; shallower trees are cheap
+to ship to executors each level, which is faster.
 """
 
 from __future__ import annotations
@@ -14,6 +15,12 @@ from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+DEEP_TREE = 10
+
+
+def _node_cache(max_depth: int) -> dict:
+    return {"cacheNodeIds": int(max_depth) > DEEP_TREE, "checkpointInterval": 10}
+
 
 def tree_regressor(max_depth: int, seed: int, features_col: str = "features", label_col: str = "label",
                    prediction_col: str = "prediction") -> DecisionTreeRegressor:
@@ -21,7 +28,7 @@ def tree_regressor(max_depth: int, seed: int, features_col: str = "features", la
     return DecisionTreeRegressor(
         featuresCol=features_col, labelCol=label_col, predictionCol=prediction_col,
         maxDepth=int(max_depth), seed=int(seed), maxBins=32, minInstancesPerNode=1,
-        minInfoGain=0.0, impurity="variance", cacheNodeIds=True, checkpointInterval=10,
+        minInfoGain=0.0, impurity="variance", **_node_cache(max_depth),
     )
 
 
@@ -32,7 +39,7 @@ def forest_regressor(num_trees: int, max_depth: int, seed: int, features_col: st
         featuresCol=features_col, labelCol=label_col, predictionCol=prediction_col,
         numTrees=int(num_trees), maxDepth=int(max_depth), seed=int(seed), maxBins=32,
         minInstancesPerNode=1, minInfoGain=0.0, impurity="variance", subsamplingRate=1.0,
-        bootstrap=True, featureSubsetStrategy="auto", cacheNodeIds=True, checkpointInterval=10,
+        bootstrap=True, featureSubsetStrategy="auto", **_node_cache(max_depth),
     )
 
 
@@ -43,7 +50,7 @@ def tree_classifier(max_depth: int, seed: int, features_col: str = "features", l
         featuresCol=features_col, labelCol=label_col, weightCol=weight_col, predictionCol=prediction_col,
         rawPredictionCol=f"{prediction_col}_raw", probabilityCol=f"{prediction_col}_probability",
         maxDepth=int(max_depth), seed=int(seed), maxBins=32, impurity="gini",
-        cacheNodeIds=True, checkpointInterval=10,
+        **_node_cache(max_depth),
     )
 
 
@@ -56,7 +63,7 @@ def forest_classifier(num_trees: int, max_depth: int, seed: int, features_col: s
         rawPredictionCol=f"{prediction_col}_raw", probabilityCol=f"{prediction_col}_probability",
         numTrees=int(num_trees), maxDepth=int(max_depth), seed=int(seed), maxBins=32, impurity="gini",
         bootstrap=True, subsamplingRate=1.0, featureSubsetStrategy="sqrt",
-        cacheNodeIds=True, checkpointInterval=10,
+        **_node_cache(max_depth),
     )
 
 

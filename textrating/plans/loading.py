@@ -52,6 +52,23 @@ def load_report_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def off_grid_labels_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per dump file: loaded reviews, how many carry a label off the 1-5 star grid, and the label range.
+
+    Loading keeps labels such as 0, 3.5 or 45, and a deep tree can isolate a handful of
+    them in a leaf that then predicts far outside 1-5; this finds the files that write them.
+    """
+    lines = spread(review_lines(spark, base_dir).select("line_no", "src_file", "line"), "line_no")
+    reviews = rv.load_reviews(lines, keep=("line_no", "src_file"))
+    off = ~F.col("label").isin(1.0, 2.0, 3.0, 4.0, 5.0)
+    return reviews.groupBy("src_file").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count(F.when(off, 1)).alias("off_grid"),
+        F.min("label").alias("min_label"),
+        F.max("label").alias("max_label"),
+    ).withColumn("off_grid_share", F.col("off_grid") / F.col("reviews"))
+
+
 def repeated_review_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Review ids on more than one loaded row, with how many versions (text, label) they carry."""
     reviews = loaded_reviews(spark, base_dir).where(F.col("review_id").isNotNull())
@@ -144,7 +161,7 @@ def review_subsets(spark: SparkSession, base_dir: str, target: str | None = None
 
 
 __all__ = [
-    "load_reviews", "load_report", "load_report_by_file", "repeated_review_ids", "train_test_split",
+    "load_reviews", "load_report", "load_report_by_file", "off_grid_labels_by_file", "repeated_review_ids", "train_test_split",
     "random_split", "split_counts", "label_distribution", "split_leakage", "prefix_lines", "prefix_subset",
     "review_subsets",
 ]
@@ -233,6 +250,13 @@ SELECT review_id, count(*) AS rows, count(DISTINCT (text, label)) AS versions,
        min(line_no) AS first_line, max(line_no) AS last_line
 FROM reviews WHERE review_id IS NOT NULL GROUP BY review_id HAVING count(*) > 1"""
 
+OFF_GRID_LABELS_BY_FILE_SQL = f"""WITH {LOADED_REVIEWS_CTE}
+SELECT src_file, count(*) AS reviews,
+       count(*) FILTER (WHERE label NOT IN (1.0, 2.0, 3.0, 4.0, 5.0)) AS off_grid,
+       min(label) AS min_label, max(label) AS max_label,
+       (count(*) FILTER (WHERE label NOT IN (1.0, 2.0, 3.0, 4.0, 5.0)))::DOUBLE / count(*) AS off_grid_share
+FROM categorized WHERE category = 'kept' GROUP BY src_file"""
+
 PREFIX_SUBSET_1000_SQL = """
 SELECT row_number() OVER (ORDER BY line_no) AS position, line_no, src_file, loaded_at, line
 FROM review_lines ORDER BY line_no LIMIT 1000"""
