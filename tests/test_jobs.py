@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
@@ -95,21 +96,86 @@ def test_config_validation_names_every_problem(spark, sf001):
     assert got[120] == (True, [])
 
 
-def test_stream_ingest_restarts_without_loss_or_duplicates(spark, small, scratch):
+def _land_in_two_parts(spark, small, scratch):
     src = os.path.join(scratch, "landing")
-    lines = review_lines(spark, small).orderBy("loaded_at")
-    n = lines.count()
-    first = lines.limit(n // 2)
-    first.write.parquet(os.path.join(src, "part1"))
+    lines = review_lines(spark, small)
+    cut = lines.approxQuantile("line_no", [0.5], 0.0)[0]
+    first, second = lines.where(F.col("line_no") <= cut), lines.where(F.col("line_no") > cut)
+    return src, first, second, lines
+
+
+def test_stream_ingest_resumes_without_loss_or_duplicates(spark, small, scratch):
+    from textrating.sources.reviews import load_reviews
+
+    src, first, second, lines = _land_in_two_parts(spark, small, scratch)
     table, ckpt = os.path.join(scratch, "reviews"), os.path.join(scratch, "ckpt")
-    streaming.ingest_reviews(spark, os.path.join(src, "*", "*.parquet").replace("/*/", "/part1/"), table, ckpt)
-    streaming.ingest_reviews(spark, os.path.join(src, "part1", "*.parquet"), table, ckpt)
+    first.write.parquet(os.path.join(src, "part1"))
+    streaming.ingest_reviews(spark, os.path.join(src, "*", "*.parquet"), table, ckpt)
+    assert spark.read.parquet(table).count() == load_reviews(first.select("line_no", "line")).count()
+    second.write.parquet(os.path.join(src, "part2"))
+    streaming.ingest_reviews(spark, os.path.join(src, "*", "*.parquet"), table, ckpt)
+    streaming.ingest_reviews(spark, os.path.join(src, "*", "*.parquet"), table, ckpt)
     got = spark.read.parquet(table)
+    want = load_reviews(lines.select("line_no", "line"))
+    assert got.count() == want.count() == got.select("line_no").distinct().count()
+    assert got.select("line_no", "label").exceptAll(want.select("line_no", "label")).count() == 0
+
+
+def test_streamed_scores_equal_batch_scores(spark, small, scratch):
+    from textrating.plans.common import split_reviews
+    from textrating.plans.experiment import fit_regressors
+
+    params = experiment.ExperimentParams(num_features=256, num_trees=3, max_depth=4)
+    reviews = split_reviews(spark, small)
+    fitted = fit_regressors(reviews, params)
+    src, first, second, _ = _land_in_two_parts(spark, small, scratch)
+    first.write.parquet(os.path.join(src, "part1"))
+    second.write.parquet(os.path.join(src, "part2"))
+    table = os.path.join(scratch, "reviews")
+    streaming.ingest_reviews(spark, os.path.join(src, "*", "*.parquet"), table, os.path.join(scratch, "c1"),
+                             files_per_trigger=1)
+    out = os.path.join(scratch, "scores")
+    streaming.score_stream(spark, table, fitted, out, os.path.join(scratch, "c2"), files_per_trigger=1)
+    streamed = {r.line_no: r.prediction for r in spark.read.parquet(out).collect()}
+    batch = {r.line_no: r.pred_rf for r in fitted.score(reviews, ("line_no",)).collect()}
+    assert streamed.keys() == batch.keys()
+    assert all(streamed[k] == pytest.approx(batch[k]) for k in batch)
+
+
+def test_streamed_daily_counts_equal_batch_counts(spark, small, scratch):
     from textrating.sources.reviews import load_reviews
 
-    want = load_reviews(first.select("line_no", "line"))
-    assert got.count() == want.count()
-    assert got.select("line_no").distinct().count() == got.count()
+    src, first, second, lines = _land_in_two_parts(spark, small, scratch)
+    second.write.parquet(os.path.join(src, "part1"))
+    first.write.parquet(os.path.join(src, "part2"))
+    updates = os.path.join(scratch, "updates")
+    streaming.daily_star_counts(spark, os.path.join(src, "*", "*.parquet"), updates, os.path.join(scratch, "c"),
+                                files_per_trigger=1)
+    got = {r.day: (r.reviews, r.mean_label) for r in streaming.latest_rows(spark, updates, ["day"]).collect()}
+    batch = load_reviews(lines.withColumn("day", streaming.review_day()), keep=("line_no", "day"))
+    want = {r.day: (r.n, r.m) for r in batch.groupBy("day").agg(F.count(F.lit(1)).alias("n"),
+                                                                F.avg("label").alias("m")).collect()}
+    assert got.keys() == want.keys()
+    for day in want:
+        assert got[day][0] == want[day][0] and got[day][1] == pytest.approx(want[day][1])
+
+
+def test_watermark_drops_lines_that_arrive_too_late(spark, scratch):
+    # Made-up lines: two batches; the second holds one review dated a year before the first batch.
+    def line(i, date):
+        return (i, "f", dt.datetime(2022, 6, 1), '{"review_id":"r%d","text":"ok","stars":4,"date":"%s"}' % (i, date))
+
+    src = os.path.join(scratch, "landing")
+    first = [line(1, "2022-06-01 10:15:00"), line(2, "2022-06-01 10:45:00"), line(3, "2022-06-03 12:00:00")]
+    second = [line(4, "2021-06-01 10:30:00"), line(5, "2022-06-03 12:30:00")]
+    schema = streaming.LINE_SCHEMA
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(os.path.join(src, "part1"))
+    spark.createDataFrame(second, schema).coalesce(1).write.parquet(os.path.join(src, "part2"))
+    table = os.path.join(scratch, "hourly")
+    streaming.hourly_counts(spark, os.path.join(src, "*", "*.parquet"), table, os.path.join(scratch, "c"),
+                            delay="1 day", files_per_trigger=1)
+    got = {r.window_start: r.reviews for r in spark.read.parquet(table).collect()}
+    assert got == {dt.datetime(2022, 6, 1, 10, 0): 2}
 
 
 def test_streamed_metrics_equal_batch_metrics(spark, sf001):

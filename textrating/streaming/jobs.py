@@ -117,15 +117,20 @@ def daily_star_counts(spark: SparkSession, source: str, updates: str, checkpoint
 
 def hourly_counts(spark: SparkSession, source: str, table: str, checkpoint: str, delay: str = "1 day",
                   files_per_trigger: int | None = None) -> None:
-    """Hourly review counts by review time; the watermark finalises windows and drops late lines.
+    """Hourly review counts by review time; the watermark finalises windows, late lines are dropped.
 
-    Windows are appended once the watermark (latest review time seen minus ``delay``)
-    passes their end; lines older than the watermark when they arrive are discarded.
+    A line that landed more than ``delay`` after its review time is discarded outright,
+    so what counts as too late never depends on how lines were batched. Windows are
+    appended once the watermark (latest review time seen minus ``delay``) passes their
+    end, which bounds the state kept per open hour.
     """
     lines = _source(spark, source, LINE_SCHEMA, files_per_trigger)
-    reviews = rv.load_reviews(lines.withColumn(
+    timed = lines.withColumn(
         "review_time", F.try_to_timestamp(F.get_json_object("line", "$.date"), F.lit("yyyy-MM-dd HH:mm:ss"))
-    ), keep=("line_no", "review_time")).where(F.col("review_time").isNotNull())
+    )
+    reviews = rv.load_reviews(timed, keep=("line_no", "loaded_at", "review_time")).where(
+        F.col("review_time").isNotNull() & (F.col("review_time") >= F.col("loaded_at") - F.expr(f"INTERVAL {delay}"))
+    )
     counts = (
         reviews.withWatermark("review_time", delay)
         .groupBy(F.window("review_time", "1 hour"))
