@@ -1,6 +1,6 @@
 """Tree and forest models on TF-IDF features, with MLlib's distributed trainers.
 
-Training settings follow the original job: variance impurity, at most 32 bins per
+Training settings: variance impurity, at most 32 bins per
 feature, at least one row per node, no minimum gain; the forest draws a bootstrap
 sample of full size per tree and considers a third of the features per node (all of
 them when it has one tree). Deep trees (more than 10 levels) cache node ids per row

@@ -38,7 +38,7 @@ LOG = logging.getLogger("textrating.experiment")
 
 @dataclass(frozen=True)
 class ExperimentParams:
-    """Parameters of one experiment; the defaults are those of the original job."""
+    """Parameters of one experiment; the defaults are the standard settings."""
 
     num_features: int = DEFAULT_NUM_FEATURES
     train_fraction: float = DEFAULT_FRACTION

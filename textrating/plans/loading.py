@@ -91,7 +91,7 @@ def train_test_split(spark: SparkSession, base_dir: str, fraction: float = DEFAU
 
 def random_split(spark: SparkSession, base_dir: str, fraction: float = DEFAULT_FRACTION,
                  seed: int = DEFAULT_SEED) -> DataFrame:
-    """Each loaded review with its side of ``randomSplit([f, 1-f], seed)``, as the original job drew it.
+    """Each loaded review with its side of ``randomSplit([f, 1-f], seed)``, with Spark's seeded random draw.
 
     Which rows fall where depends on the partitioning, as with any random split.
     """
