@@ -35,10 +35,14 @@ def _line_rows(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def _named(rows: DataFrame, by: list[str]) -> DataFrame:
-    """Rows whose ``by`` occurs elsewhere too, with the first such place as ``name``."""
+    """Rows whose ``by`` occurs elsewhere too, with the first such place as ``name``.
+
+    The names are stored first: a join of two plain shuffles lets Spark split a line that
+    stands in a large share of all documents over many tasks.
+    """
     own = F.struct(*KEY, "place")
     first = rows.groupBy(*by).agg(F.min(own).alias("name"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return rows.join(first, by).drop(*by)
+    return rows.join(stored(first, "names"), by).drop(*by)
 
 
 def repeated_places(docs: DataFrame, min_lines: int = 2, min_words: int = 10) -> DataFrame:
