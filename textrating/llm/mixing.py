@@ -77,11 +77,13 @@ def _schedule(sources: DataFrame, block: int) -> DataFrame:
     n = planned.agg(F.sum("slots")).first()[0] or 0
     step = next((g for g in range(max(1, round(n * 0.6180339887498949)), n + 1) if gcd(g, n) == 1), 1)
     inverse = pow(step, -1, n) if n > 1 else 0
-    long = 4096
+    long, tasks = 4096, int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     points = planned.where("slots > 0").withColumn("chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / long)))) \
-        .repartition("source_no", "chunk").withColumn("k", F.explode(F.sequence(
+        .repartition(tasks, "source_no", "chunk").withColumn("k", F.explode(F.sequence(
             F.col("chunk") * long, F.least(F.col("chunk") * long + long, F.col("slots")) - 1)))
     slots = points.withColumn("slot", ((F.col("first") + F.col("k")).cast("decimal(38,0)") * F.lit(inverse).cast("decimal(19,0)") % F.lit(max(n, 1))).cast("long"))
+    # Spark takes exploded rows for as few as they were; stored, they are never broadcast by mistake.
+    slots = stored(slots.select("source_no", "source_size", "words", "per_pass", "slot"), "slots")
     ranked = _before(slots.withColumn("part", F.floor(F.col("slot") / 65536)), "source_no", "part", ["slot"], F.lit(1))
     start = F.floor(F.col("before") / F.col("per_pass")) * F.col("source_size") + F.col("before") % F.col("per_pass") * block
     return ranked.select("source_no", "slot", (F.col("before") % F.col("per_pass")).alias("block"),
