@@ -12,7 +12,7 @@ from textrating.session import checkpoint_root
 #: Runs of the six ASCII white-space characters; a word is what lies between them.
 SPACES = r"[\x20\x09-\x0D]+"
 
-#: Names of the key columns that operators add; documents may not use them.
+#: Names of the key columns that operators add. Names that begin with ``_row_`` are reserved for such columns.
 ROW_ID, ROW_HASH = "_row_id", "_row_hash"
 
 

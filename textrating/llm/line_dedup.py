@@ -72,20 +72,20 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 2, min_words: int = 10
     """
     documents = keyed(docs)
     removed = repeated_places(documents.select(*KEY, "text"), min_lines, min_words).groupBy(*KEY).agg(
-        F.collect_set("place").alias("_removed"))
+        F.collect_set("place").alias("_row_removed"))
 
     def rebuilt(lines: Column) -> Column:
         def kept(filled: Column) -> Column:
-            gone = F.transform(F.col("_removed"), lambda place: F.get(filled, place))
+            gone = F.transform(F.col("_row_removed"), lambda place: F.get(filled, place))
             left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
-            return F.when(F.size(filled) == F.size("_removed"), F.lit("")).otherwise(
+            return F.when(F.size(filled) == F.size("_row_removed"), F.lit("")).otherwise(
                 F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
 
-        return F.struct(F.size(_filled(lines)).alias("n"), F.when(F.col("_removed").isNull(), F.col("text")).otherwise(
+        return F.struct(F.size(_filled(lines)).alias("n"), F.when(F.col("_row_removed").isNull(), F.col("text")).otherwise(
             let(_filled(lines), kept)).alias("text"))
 
-    out = documents.join(removed, KEY, "left").withColumn("_new", let(F.split(F.coalesce("text", F.lit("")), "\n"), rebuilt))
+    out = documents.join(removed, KEY, "left").withColumn("_row_new", let(F.split(F.coalesce("text", F.lit("")), "\n"), rebuilt))
     return out.withColumns({
-        "text": F.col("_new.text"), "n_lines": F.col("_new.n").cast("long"),
-        "n_removed": F.coalesce(F.size("_removed"), F.lit(0)).cast("long"),
-    }).drop(*KEY, "_removed", "_new")
+        "text": F.col("_row_new.text"), "n_lines": F.col("_row_new.n").cast("long"),
+        "n_removed": F.coalesce(F.size("_row_removed"), F.lit(0)).cast("long"),
+    }).drop(*KEY, "_row_removed", "_row_new")

@@ -21,8 +21,8 @@ SHARE = 1.5
 MOST_REPEATS = 2
 BLOCK_WORDS = 512
 
-#: What tells documents apart; ``copy`` numbers the rows that repeat both id and text.
-KEY = [ROW_ID, ROW_HASH, "copy"]
+#: What tells documents apart; ``_row_copy`` numbers the rows that repeat both id and text.
+KEY = [ROW_ID, ROW_HASH, "_row_copy"]
 
 
 def _copy_number() -> Column:
@@ -100,7 +100,7 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
     a null source is a source, and rows that repeat id and text are documents of their own. The shuffle depends on ids, texts and ``seed`` alone, so reruns agree.
     """
     counted = keyed(docs).select(ROW_ID, ROW_HASH, "source", word_count(F.col("text")).alias("size"))
-    sizes = stored(counted.withColumn("copy", _copy_number()), "sizes")
+    sizes = stored(counted.withColumn("_row_copy", _copy_number()), "sizes")
     sources = stored(source_targets(sizes, weights, share, most), "sources")
     owned = sizes.alias("d").join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source"))).select(
         *KEY, "size", "source_no", "source_size", "target")
@@ -130,7 +130,7 @@ def mixed_corpus(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix, with ``taken`` (words, repeats counted) and ``first_slot`` (where they first come)."""
     taken = words_taken(docs, **options).where("taken > 0").select(*KEY, "taken", "first_slot")
     kept = docs.drop("taken", "first_slot")
-    return keyed(kept).withColumn("copy", _copy_number()).join(taken, KEY).select(*kept.columns, "taken", "first_slot")
+    return keyed(kept).withColumn("_row_copy", _copy_number()).join(taken, KEY).select(*kept.columns, "taken", "first_slot")
 
 
 def mixing_report(docs: DataFrame) -> DataFrame:
