@@ -162,11 +162,13 @@ def test_streamed_daily_counts_equal_batch_counts(spark, small, scratch):
 
 def test_watermark_drops_lines_that_arrive_too_late(spark, scratch):
     # Made-up lines: two batches; the second holds one review dated a year before the first batch.
-    def line(i, date):
-        return (i, "f", dt.datetime(2022, 6, 1), '{"review_id":"r%d","text":"ok","stars":4,"date":"%s"}' % (i, date))
+    # One line is dated 2099 by mistake, which must not close windows that are still open.
+    def line(i, date, landed=3):
+        return (i, "f", dt.datetime(2022, 6, landed, 13), '{"review_id":"r%d","text":"ok","stars":4,"date":"%s"}' % (i, date))
 
     src = os.path.join(scratch, "landing")
-    first = [line(1, "2022-06-01 10:15:00"), line(2, "2022-06-01 10:45:00"), line(3, "2022-06-03 12:00:00")]
+    first = [line(1, "2022-06-01 10:15:00", 1), line(2, "2022-06-01 10:45:00", 1), line(3, "2022-06-03 12:00:00"),
+             line(6, "2099-01-01 00:00:00")]
     second = [line(4, "2021-06-01 10:30:00"), line(5, "2022-06-03 12:30:00")]
     schema = streaming.LINE_SCHEMA
     spark.createDataFrame(first, schema).coalesce(1).write.parquet(os.path.join(src, "part1"))

@@ -5,17 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_VECTOR_STRUCT = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
-
 
 def vector_entries(vector: Column | str) -> Column:
     """``array<struct<index:int, value:double>>`` of a vector's stored entries.
 
-    A vector serialises through its SQL form, so sparse vectors cost O(non-zeros)
-    rather than O(size). Dense vectors list every position.
+    Sparse vectors cost O(non-zeros) rather than O(size). Dense vectors list every position.
     """
     v = F.col(vector) if isinstance(vector, str) else vector
-    parsed = F.from_json(F.to_json(F.struct(v.alias("v"))), _VECTOR_STRUCT)["v"]
+    parsed = F.unwrap_udt(v)
     dense_positions = F.when(
         parsed["size"] > 0, F.sequence(F.lit(0), parsed["size"] - 1)
     ).otherwise(F.array().cast("array<int>"))

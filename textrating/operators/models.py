@@ -67,11 +67,6 @@ def forest_classifier(num_trees: int, max_depth: int, seed: int, features_col: s
     )
 
 
-def tree_node_count(model) -> int:
-    """Number of nodes of a fitted tree, leaves included."""
-    return int(model.numNodes)
-
-
 def class_weights(train: DataFrame, label_col: str = "label") -> DataFrame:
     """Inverse-frequency weight per star class of the train side.
 

@@ -2,7 +2,7 @@
 
 The job reads its input three times: to fit the IDF weights, to fill the cache of
 training features that both models train from, and to score the test side with both
-models at once. All ten measures come out of one aggregation over the cached scores,
+models at once. Two one-row probes before that check that neither side is empty. All ten measures come out of one aggregation over the cached scores,
 and the error sample needs no join because both predictions sit on the same row.
 """
 
@@ -15,6 +15,9 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,14 +26,14 @@ from textrating.functions.stars import star_round
 from textrating.operators import evaluation as ev
 from textrating.operators.models import forest_regressor, tree_regressor
 from textrating.operators.reports import SAMPLE_HEADER, SUMMARY_KEYS, format_error_sample
-from textrating.operators.text import featurizer
+from textrating.operators.text import featurizer, idf_stage
 from textrating.plans.common import (
     DEFAULT_FRACTION, DEFAULT_MAX_DEPTH, DEFAULT_NUM_FEATURES, DEFAULT_NUM_TREES, DEFAULT_SEED, side, spread,
     with_side,
 )
 from textrating.session import work_dir
 from textrating.sources import sinks
-from textrating.sources.reviews import load_reviews
+from textrating.sources.reviews import load_reviews, read_review_files
 from textrating.sources.tables import review_lines
 
 LOG = logging.getLogger("textrating.experiment")
@@ -62,53 +65,102 @@ class ExperimentParams:
 
 @dataclass
 class FittedRegressors:
-    """A featurizer, tree and forest fitted on one train side, with fit times and counts."""
+    """A featurizer and the models fitted on one train side, with fit times.
 
-    featurizer: object
-    tree: object
-    forest: object
-    reviews: int
-    train: int
-    test: int
-    dt_seconds: float
-    rf_seconds: float
+    ``tree`` or ``forest`` is None where it was not asked for.
+    """
+
+    featurizer: PipelineModel
+    tree: DecisionTreeRegressionModel | None = None
+    forest: RandomForestRegressionModel | None = None
+    dt_seconds: float = 0.0
+    rf_seconds: float = 0.0
 
     def score(self, df: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-        """``(*keep, pred_dt, pred_rf)``: featurize rows and score them with both models in one pass."""
-        feats = self.featurizer.transform(df).select(*keep, "features")
-        both = self.forest.transform(self.tree.transform(feats))
-        return both.select(*keep, "pred_dt", "pred_rf")
+        """``(*keep, pred_dt, pred_rf)``: featurize rows and score them with every fitted model in one pass."""
+        return self.score_features(self.featurizer.transform(df).select(*keep, "features"), keep)
+
+    def score_features(self, features: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+        """As ``score``, for rows that have their ``features``."""
+        models = {"pred_dt": self.tree, "pred_rf": self.forest}
+        for model in filter(None, models.values()):
+            features = model.transform(features)
+        return features.select(*keep, *[name for name, model in models.items() if model])
+
+
+@dataclass
+class PreparedSides:
+    """Cached features of both sides, for any number of models with the same input and hash width."""
+
+    featurizer: PipelineModel
+    train: DataFrame
+    test: DataFrame
 
+    def release(self) -> None:
+        self.train.unpersist()
+        self.test.unpersist()
 
-def fit_regressors(reviews: DataFrame, params: ExperimentParams) -> FittedRegressors:
-    """Fit the featurizer on the train side of split reviews, then the tree and the forest.
+
+def fit_featurizer(reviews: DataFrame, params: ExperimentParams) -> PipelineModel:
+    """Fit the featurizer on the train side of split reviews; neither side may be empty."""
+    check_fraction(params.train_fraction)
+    for name in (TRAIN, TEST):
+        if side(reviews, name).isEmpty():
+            raise ValueError(f"both split sides need rows, and the {name} side has none")
+    return featurizer(params.num_features).fit(side(reviews, TRAIN))
+
+
+def prepare_sides(reviews: DataFrame, params: ExperimentParams) -> PreparedSides:
+    """Featurize both sides of split reviews once; the caller releases the result."""
+    model = fit_featurizer(reviews, params)
+    train = model.transform(side(reviews, TRAIN)).select("label", "features")
+    test = model.transform(side(reviews, TEST)).select("review_id", "label", "features")
+    return PreparedSides(model, train.persist(StorageLevel.MEMORY_AND_DISK), test.persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def fit_models(model: PipelineModel, train_features: DataFrame, params: ExperimentParams,
+               models: tuple[str, ...] = ("dt", "rf")) -> FittedRegressors:
+    """Fit the named models (``dt`` tree, ``rf`` forest) on cached training features."""
+    fitted = FittedRegressors(model)
+    if "dt" in models:
+        t = time.perf_counter()
+        fitted.tree = tree_regressor(params.max_depth, params.seed, prediction_col="pred_dt").fit(train_features)
+        fitted.dt_seconds = time.perf_counter() - t
+    if "rf" in models:
+        t = time.perf_counter()
+        fitted.forest = forest_regressor(params.num_trees, params.max_depth, params.seed, prediction_col="pred_rf").fit(train_features)
+        fitted.rf_seconds = time.perf_counter() - t
+    return fitted
+
+
+def save_forest(fitted: FittedRegressors, path: str) -> None:
+    """Save the featurizer and the forest; the forest comes last and marks the pair as complete."""
+    fitted.featurizer.write().overwrite().save(os.path.join(path, "featurizer"))
+    fitted.forest.write().overwrite().save(os.path.join(path, "forest"))
+
+
+def load_forest(spark: SparkSession, path: str) -> FittedRegressors | None:
+    """The saved featurizer and forest, or None if they were never saved in full."""
+    try:
+        spark.read.text(os.path.join(path, "forest", "data", "_SUCCESS")).count()
+    except AnalysisException:
+        return None
+    return FittedRegressors(PipelineModel.load(os.path.join(path, "featurizer")),
+                            forest=RandomForestRegressionModel.load(os.path.join(path, "forest")))
+
+
+def fit_regressors(reviews: DataFrame, params: ExperimentParams, models: tuple[str, ...] = ("dt", "rf")) -> FittedRegressors:
+    """Fit the featurizer on the train side of split reviews, then the named models.
 
     Training features are cached (memory, spilling to disk) only while the models fit;
     a lost executor recomputes its share from the input.
     """
-    check_fraction(params.train_fraction)
-    counts = reviews.agg(
-        F.count(F.lit(1)).alias("reviews"),
-        F.count(F.when(F.col("side") == TRAIN, 1)).alias("train"),
-        F.count(F.when(F.col("side") == TEST, 1)).alias("test"),
-    ).first()
-    if counts["train"] == 0 or counts["test"] == 0:
-        raise ValueError(f"both split sides need rows, got train={counts['train']} test={counts['test']}")
-    train = side(reviews, TRAIN)
-    feat = featurizer(params.num_features).fit(train)
-    train_features = feat.transform(train).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    model = fit_featurizer(reviews, params)
+    train_features = model.transform(side(reviews, TRAIN)).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        t = time.perf_counter()
-        tree = tree_regressor(params.max_depth, params.seed, prediction_col="pred_dt").fit(train_features)
-        dt_seconds = time.perf_counter() - t
-        t = time.perf_counter()
-        forest = forest_regressor(params.num_trees, params.max_depth, params.seed,
-                                  prediction_col="pred_rf").fit(train_features)
-        rf_seconds = time.perf_counter() - t
+        return fit_models(model, train_features, params, models)
     finally:
         train_features.unpersist()
-    return FittedRegressors(feat, tree, forest, counts["reviews"], counts["train"], counts["test"],
-                            dt_seconds, rf_seconds)
 
 
 def summary_text(value) -> str:
@@ -160,28 +212,65 @@ class ExperimentResult:
         return out
 
 
+def _check(params: ExperimentParams) -> None:
+    problems = params.problems()
+    if problems:
+        raise ValueError(f"invalid experiment parameters: {', '.join(problems)}")
+
+
+def dump_sides(lines: DataFrame, params: ExperimentParams) -> DataFrame:
+    """Reviews of raw dump lines (``line_no, line``) with their side of the key split."""
+    return with_side(load_reviews(spread(lines.select("line_no", "line"), "line_no")), params.train_fraction, params.seed)
+
+
 def run_experiment(spark: SparkSession, lines: DataFrame, params: ExperimentParams = ExperimentParams(),
                    output_dir: str | None = None, input_label: str = "") -> ExperimentResult:
-    """Run the experiment over raw dump lines (``line_no, line``) and write its reports.
+    """Run the experiment over raw dump lines (``line_no, line``), split by key, and write its reports.
 
     With ``output_dir`` it writes ``metrics/`` (24 key=value lines), ``sample_predictions/``
     (header and the 20 worst forest errors, tab-separated), and ``predictions_dt/`` and
     ``predictions_rf/`` (CSV with header), replacing earlier output. The caller unpersists
     ``result.scored`` when done with it.
     """
-    problems = params.problems()
-    if problems:
-        raise ValueError(f"invalid experiment parameters: {', '.join(problems)}")
+    _check(params)
+    return run_on_sides(spark, dump_sides(lines, params), params, output_dir, input_label)
+
+
+def run_file_experiment(spark: SparkSession, path: str, params: ExperimentParams = ExperimentParams(),
+                        output_dir: str | None = None) -> ExperimentResult:
+    """Run the experiment on JSON Lines files (a file, folder or glob) with a seeded random split.
+
+    Sides are drawn once and stored with the reviews, so every count, model and report
+    refers to the same ones. Everything else is as in ``run_experiment``.
+    """
+    _check(params)
+    drawn = F.when(F.rand(int(params.seed)) < params.train_fraction, F.lit(TRAIN)).otherwise(F.lit(TEST))
+    stored = os.path.join(output_dir or work_dir(spark, "file_experiment"), "reviews")
+    read_review_files(spark, path).withColumn("side", drawn).write.mode("overwrite").parquet(stored)
+    return run_on_sides(spark, spark.read.parquet(stored), params, output_dir, path)
+
+
+def run_on_sides(spark: SparkSession, reviews: DataFrame, params: ExperimentParams, output_dir: str | None = None,
+                 input_label: str = "", prepared: PreparedSides | None = None) -> ExperimentResult:
+    """Run the experiment over split reviews (``review_id, text, label, side``).
+
+    ``prepared`` holds their features if several experiments share them.
+    """
     t0 = time.perf_counter()
-    reviews = with_side(load_reviews(spread(lines.select("line_no", "line"), "line_no")),
-                        params.train_fraction, params.seed)
-    fitted = fit_regressors(reviews, params)
-    scored = fitted.score(side(reviews, TEST), ("line_no", "review_id", "label")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    m = scored.agg(*ev.rating_measures("label", "pred_dt", "dt_"), *ev.rating_measures("label", "pred_rf", "rf_")).first()
+    keep = ("review_id", "label")
+    if prepared:
+        fitted = fit_models(prepared.featurizer, prepared.train, params)
+        scored = fitted.score_features(prepared.test, keep)
+    else:
+        fitted = fit_regressors(reviews, params)
+        scored = fitted.score(side(reviews, TEST), keep)
+    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    m = scored.agg(F.count(F.lit(1)).alias("test"), *ev.rating_measures("label", "pred_dt", "dt_"),
+                   *ev.rating_measures("label", "pred_rf", "rf_")).first()
     total = time.perf_counter() - t0
+    train = int(idf_stage(fitted.featurizer).numDocs)
     summary = {
-        "input": input_label, "reviews": fitted.reviews, "train": fitted.train, "test": fitted.test,
+        "input": input_label, "reviews": train + m["test"], "train": train, "test": m["test"],
         "numFeatures": int(params.num_features), "trainFraction": float(params.train_fraction),
         "maxDepth": int(params.max_depth), "numTrees": int(params.num_trees), "seed": int(params.seed),
         "dt_depth": int(fitted.tree.depth), "rf_trees": int(fitted.forest.getNumTrees),
@@ -232,6 +321,15 @@ def star_rating_experiment(spark: SparkSession, base_dir: str, output_dir: str |
     return row
 
 
+def experiment_from_files(spark: SparkSession, path: str, output_dir: str | None = None,
+                          params: ExperimentParams = ExperimentParams()) -> DataFrame:
+    """Run the experiment on JSON Lines files and return its one summary row."""
+    result = run_file_experiment(spark, path, params, output_dir or work_dir(spark, "experiment_from_files"))
+    row = result.row(spark)
+    result.scored.unpersist()
+    return row
+
+
 def export_summary(spark: SparkSession, base_dir: str, output_dir: str | None = None,
                    params: ExperimentParams = ExperimentParams()) -> DataFrame:
     """Run the experiment, write its summary file and return the 24 lines read back from it."""
@@ -246,9 +344,3 @@ def export_summary(spark: SparkSession, base_dir: str, output_dir: str | None =
         F.expr("substr(line, instr(line, '=') + 1)").alias("value"),
         "line",
     )
-
-
-__all__ = [
-    "ExperimentParams", "FittedRegressors", "ExperimentResult", "fit_regressors", "run_experiment",
-    "write_reports", "star_rating_experiment", "export_summary", "summary_text",
-]

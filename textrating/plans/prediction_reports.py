@@ -99,7 +99,7 @@ def run_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     configs = run_configs(spark, base_dir).select(
         "run_id", "name", "num_features", "max_depth", "num_trees", "train_fraction"
     )
-    joined = per_run.join(F.broadcast(configs), "run_id", "inner")
+    joined = per_run.join(configs, "run_id", "inner")
     order = Window.orderBy(F.isnan("rf_rmse").asc(), F.col("rf_rmse").asc())
     return joined.withColumn("position", F.dense_rank().over(order).cast("int")).select(
         "run_id", "position", "name", "num_features", "max_depth", "num_trees", "train_fraction", "rf_rmse",

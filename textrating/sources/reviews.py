@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CORRUPT = "_unparsed"
-REVIEW_FIELDS = f"review_id string, text string, stars string, {CORRUPT} string"
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+REVIEW_FIELDS = "array<struct<review_id:string,text:string,stars:string>>"
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 NOT_OBJECT = "not_object"
 NULL_TEXT = "null_text"
@@ -26,18 +25,19 @@ CATEGORIES = (NOT_OBJECT, NULL_TEXT, BAD_LABEL, KEPT)
 def parse_review_json(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``is_object, review_id, text, label`` parsed from the JSON text in ``line_col``.
 
-    A line is an object when the parser accepted it as one: blank lines, ``null``,
-    arrays, scalars, truncated objects and HTML all fail that test, while ``{}`` is
-    an object without text.
+    The line is parsed as the content of an array, which must then hold exactly one
+    object. So blank lines, ``null``, arrays, scalars, truncated objects, HTML, text after
+    an object and two objects on a line all fail, while ``{}`` is an object without text.
     """
-    parsed = F.from_json(F.col(line_col), REVIEW_FIELDS, JSON_OPTIONS)
+    parsed = F.from_json(F.concat(F.lit("["), F.col(line_col), F.lit("]")), REVIEW_FIELDS, JSON_OPTIONS)
     return (
-        lines.withColumn("_review", parsed)
-        .withColumn("is_object", F.col("_review").isNotNull() & F.col(f"_review.{CORRUPT}").isNull())
+        lines.withColumn("_reviews", parsed)
+        .withColumn("_review", F.when(F.size("_reviews") == 1, F.get("_reviews", F.lit(0))))
+        .withColumn("is_object", F.col("_review").isNotNull())
         .withColumn("review_id", F.when(F.col("is_object"), F.col("_review.review_id")))
         .withColumn("text", F.when(F.col("is_object"), F.col("_review.text")))
         .withColumn("label", F.when(F.col("is_object"), F.col("_review.stars").try_cast("double")))
-        .drop("_review")
+        .drop("_review", "_reviews")
     )
 
 

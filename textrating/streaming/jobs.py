@@ -18,22 +18,29 @@ from pyspark.sql import functions as F
 from textrating.functions.stars import star_round
 from textrating.operators import evaluation as ev
 from textrating.plans.common import split_reviews
-from textrating.plans.experiment import ExperimentParams, fit_regressors
+from textrating.plans.experiment import ExperimentParams, fit_regressors, load_forest, save_forest
 from textrating.session import work_dir
 from textrating.sources import reviews as rv
 
 LINE_SCHEMA = "line_no bigint, src_file string, loaded_at timestamp, line string"
 REVIEW_SCHEMA = "line_no bigint, loaded_at timestamp, review_id string, text string, label double"
+CLOCK_ALLOWANCE = "1 day"  # time zones and clocks that run ahead
 EXPORT_SCHEMA = "run_id bigint, model string, review_id string, actual double, prediction double"
 
 
 def _source(spark: SparkSession, path: str, schema: str, files_per_trigger: int | None) -> DataFrame:
-    """A Parquet file stream; ``path`` is a folder, or ``folder/pattern`` to pick files by name."""
+    """A Parquet file stream.
+
+    ``path`` is a table (``name.parquet``, one file or a folder of part files), a folder
+    that files land in, or ``folder/pattern`` to pick files by name.
+    """
     reader = spark.readStream.schema(schema)
     folder, name = os.path.split(path)
-    if any(ch in name for ch in "*?[") or name.endswith(".parquet"):
+    if any(ch in name for ch in "*?["):
         reader = reader.option("pathGlobFilter", name)
         path = folder
+    elif name.endswith(".parquet"):
+        path = path[:-1] + "[t]"  # a pattern, as a stream takes no plain file
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
     return reader.parquet(path)
@@ -120,7 +127,9 @@ def hourly_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
     """Hourly review counts by review time; the watermark finalises windows, late lines are dropped.
 
     A line that landed more than ``delay`` after its review time is discarded outright,
-    so what counts as too late never depends on how lines were batched. Windows are
+    so what counts as too late never depends on how lines were batched. So is a review
+    dated more than a day after it landed, as it would push the watermark past lines that
+    are on time. Windows are
     appended once the watermark (latest review time seen minus ``delay``) passes their
     end, which bounds the state kept per open hour.
     """
@@ -130,6 +139,7 @@ def hourly_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
     )
     reviews = rv.load_reviews(timed, keep=("line_no", "loaded_at", "review_time")).where(
         F.col("review_time").isNotNull() & (F.col("review_time") >= F.col("loaded_at") - F.expr(f"INTERVAL {delay}"))
+        & (F.col("review_time") <= F.col("loaded_at") + F.expr(f"INTERVAL {CLOCK_ALLOWANCE}"))
     )
     counts = (
         reviews.withWatermark("review_time", delay)
@@ -165,9 +175,16 @@ def stream_load_reviews(spark: SparkSession, base_dir: str, target: str | None =
 
 def stream_scoring(spark: SparkSession, base_dir: str, target: str | None = None,
                    params: ExperimentParams = ExperimentParams()) -> DataFrame:
-    """Fit once on a batch read, then score the streamed reviews; return the prediction table."""
+    """Score the streamed reviews with a forest fitted once on a batch read; return the predictions.
+
+    The fitted models are saved under the target, so a restart scores with the same ones.
+    """
     out = target or work_dir(spark, "stream_scoring")
-    fitted = fit_regressors(split_reviews(spark, base_dir, params.train_fraction, params.seed), params)
+    models = os.path.join(out, "models")
+    fitted = load_forest(spark, models)
+    if fitted is None:
+        fitted = fit_regressors(split_reviews(spark, base_dir, params.train_fraction, params.seed), params, ("rf",))
+        save_forest(fitted, models)
     reviews = os.path.join(out, "reviews")
     ingest_reviews(spark, _table_path(base_dir, "review_lines"), reviews, os.path.join(out, "ingest_checkpoint"))
     predictions = os.path.join(out, "predictions")
