@@ -26,6 +26,15 @@ def split_unit(seed: int, key: Column) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / F.lit(4294967296.0)
 
 
+def random_side(fraction: float, seed: int) -> Column:
+    """``'train'`` or ``'test'`` by a seeded random draw for each row, as ``randomSplit`` draws it.
+
+    The draw depends on the partition and on the place within it, so it only repeats for
+    rows in the same layout.
+    """
+    return F.when(F.rand(int(seed)) < F.lit(check_fraction(fraction)), F.lit(TRAIN)).otherwise(F.lit(TEST))
+
+
 def split_side(fraction: float, seed: int, review_id: str = "review_id", text: str = "text") -> Column:
     """``'train'`` or ``'test'``; the key is the review id, or the text when the id is null."""
     fraction = check_fraction(fraction)

@@ -67,6 +67,21 @@ def metrics_by_star(exports: DataFrame) -> DataFrame:
     )
 
 
+def errors_by_business(exports: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Regressor errors per run, model and reviewed business; null where the business is unknown.
+
+    ``reviews`` has ``line_no, review_id, business_id``. A repeated id belongs to the business
+    of its last line, so predictions never multiply.
+    """
+    owners = reviews.where(F.col("review_id").isNotNull()).groupBy("review_id").agg(
+        F.max(F.struct("line_no", "business_id"))["business_id"].alias("business_id"))
+    err = F.col("prediction") - F.col("actual")
+    return regressor_rows(exports).join(owners, "review_id", "left").groupBy("run_id", "model", "business_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("actual").alias("mean_actual"), F.avg("prediction").alias("mean_prediction"),
+        F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae"),
+    )
+
+
 def confusion_matrix(exports: DataFrame) -> DataFrame:
     """Counts of (actual, rounded star) per run and regressor, with their share of the group."""
     reg = regressor_rows(exports).withColumn("predicted_star", star_round("prediction"))
@@ -156,7 +171,7 @@ def error_quantiles(exports: DataFrame, probabilities=(0.5, 0.9, 0.99), accuracy
 
 
 __all__ = [
-    "MEASURES", "rating_measures", "rating_metrics", "with_hit_flags", "metrics_by_star", "confusion_matrix",
+    "MEASURES", "rating_measures", "rating_metrics", "with_hit_flags", "metrics_by_star", "confusion_matrix", "errors_by_business",
     "compare_models", "worst_errors", "model_agreement", "classifier_accuracy", "error_quantiles",
     "regressor_rows", "star_bucket", "star_round",
 ]

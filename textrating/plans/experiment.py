@@ -21,7 +21,7 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textrating.functions.split import TEST, TRAIN, check_fraction
+from textrating.functions.split import TEST, TRAIN, check_fraction, random_side
 from textrating.functions.stars import star_round
 from textrating.operators import evaluation as ev
 from textrating.operators.models import forest_regressor, tree_regressor
@@ -101,12 +101,16 @@ class PreparedSides:
         self.test.unpersist()
 
 
+def empty_sides(reviews: DataFrame) -> list[str]:
+    """The sides without rows."""
+    return [name for name in (TRAIN, TEST) if side(reviews, name).isEmpty()]
+
+
 def fit_featurizer(reviews: DataFrame, params: ExperimentParams) -> PipelineModel:
     """Fit the featurizer on the train side of split reviews; neither side may be empty."""
     check_fraction(params.train_fraction)
-    for name in (TRAIN, TEST):
-        if side(reviews, name).isEmpty():
-            raise ValueError(f"both split sides need rows, and the {name} side has none")
+    if missing := empty_sides(reviews):
+        raise ValueError(f"both split sides need rows; none on: {', '.join(missing)}")
     return featurizer(params.num_features).fit(side(reviews, TRAIN))
 
 
@@ -244,9 +248,8 @@ def run_file_experiment(spark: SparkSession, path: str, params: ExperimentParams
     refers to the same ones. Everything else is as in ``run_experiment``.
     """
     _check(params)
-    drawn = F.when(F.rand(int(params.seed)) < params.train_fraction, F.lit(TRAIN)).otherwise(F.lit(TEST))
     stored = os.path.join(output_dir or work_dir(spark, "file_experiment"), "reviews")
-    read_review_files(spark, path).withColumn("side", drawn).write.mode("overwrite").parquet(stored)
+    read_review_files(spark, path).withColumn("side", random_side(params.train_fraction, params.seed)).write.mode("overwrite").parquet(stored)
     return run_on_sides(spark, spark.read.parquet(stored), params, output_dir, path)
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textrating.functions.positions import nth_smallest, ordinal_positions
-from textrating.functions.split import TEST, TRAIN, check_fraction
+from textrating.functions.split import TEST, TRAIN, check_fraction, random_side, split_side
 from textrating.plans.common import DEFAULT_FRACTION, DEFAULT_SEED, loaded_reviews, split_reviews, spread
+from textrating.session import work_dir
 from textrating.sources import reviews as rv
 from textrating.sources.subsets import write_review_subsets
 from textrating.sources.tables import review_lines
@@ -101,6 +104,34 @@ def random_split(spark: SparkSession, base_dir: str, fraction: float = DEFAULT_F
     return train.withColumn("side", F.lit(TRAIN)).unionByName(test.withColumn("side", F.lit(TEST)))
 
 
+def split_stability(spark: SparkSession, base_dir: str, partitions: tuple[int, ...] = (50, 100, 200),
+                    fraction: float = DEFAULT_FRACTION, seed: int = DEFAULT_SEED, target: str | None = None) -> DataFrame:
+    """How many reviews change side when the same split runs over another number of partitions.
+
+    The reviews are laid out anew for each count and split by key and at random. Sides that
+    differ from those of the first count are written to ``target/moved``.
+    """
+    out = target or work_dir(spark, "split_stability")
+    # The key split needs the text only where there is no id.
+    rows = loaded_reviews(spark, base_dir).withColumn("text", F.when(F.col("review_id").isNull(), F.col("text"))).drop("label")
+    for n in partitions:
+        rows = rows.repartition(int(n), "line_no").sortWithinPartitions("line_no").withColumns({
+            f"key_{n}": split_side(fraction, seed), f"random_{n}": random_side(fraction, seed)})
+    rows.drop("review_id", "text").write.parquet(os.path.join(out, "sides"))
+    sides = spark.read.parquet(os.path.join(out, "sides"))
+    first = partitions[0]
+    compared = sides.select("line_no", F.inline(F.array(*[
+        F.struct(F.lit(int(n)).alias("partitions"), F.lit(method).alias("method"), F.col(f"{method}_{first}").alias("first_side"),
+                 F.col(f"{method}_{n}").alias("side"))
+        for n in partitions for method in ("key", "random")])))
+    moved = F.col("side") != F.col("first_side")
+    compared.where(moved).write.parquet(os.path.join(out, "moved"))
+    key, drawn, train = F.col("method") == "key", F.col("method") == "random", F.col("side") == TRAIN
+    return compared.groupBy("partitions").agg(
+        F.count_if(key).alias("reviews"), F.count_if(key & train).alias("key_train"), F.count_if(key & moved).alias("key_moved"),
+        F.count_if(drawn & train).alias("random_train"), F.count_if(drawn & moved).alias("random_moved"))
+
+
 def split_counts(spark: SparkSession, base_dir: str, fraction: float = DEFAULT_FRACTION,
                  seed: int = DEFAULT_SEED) -> DataFrame:
     """Loaded rows, train rows and test rows, in one pass."""
@@ -153,8 +184,6 @@ def prefix_subset(spark: SparkSession, base_dir: str, n: int = 1000) -> DataFram
 def review_subsets(spark: SparkSession, base_dir: str, target: str | None = None,
                    sizes=(1000, 10000, 100000, 1000000)) -> DataFrame:
     """Write the nested ladder of dump prefixes as JSON Lines folders below ``target``."""
-    from textrating.session import work_dir
-
     out = target or work_dir(spark, "review_subsets")
     lines = review_lines(spark, base_dir)
     return write_review_subsets(spark, lines, out, sizes, prefix_lines)
@@ -162,7 +191,7 @@ def review_subsets(spark: SparkSession, base_dir: str, target: str | None = None
 
 __all__ = [
     "load_reviews", "load_report", "load_report_by_file", "off_grid_labels_by_file", "repeated_review_ids", "train_test_split",
-    "random_split", "split_counts", "label_distribution", "split_leakage", "prefix_lines", "prefix_subset",
+    "random_split", "split_stability", "split_counts", "label_distribution", "split_leakage", "prefix_lines", "prefix_subset",
     "review_subsets",
 ]
 

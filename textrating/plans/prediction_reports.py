@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from textrating.functions.stars import bucket_hit, exact_hit, star_bucket, star_round, within_one_hit
 from textrating.operators import evaluation as ev
 from textrating.operators.reports import SAMPLE_HEADER, format_error_sample
+from textrating.plans.common import spread
+from textrating.plans.loading import LOADED_REVIEWS_CTE
 from textrating.session import work_dir
 from textrating.sources import sinks
-from textrating.sources.tables import prediction_exports, run_configs
+from textrating.sources.reviews import load_reviews
+from textrating.sources.tables import prediction_exports, review_lines, run_configs
 
 
 def _regressors(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,6 +59,12 @@ def metrics_by_star(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.metrics_by_star(prediction_exports(spark, base_dir))
 
 
+def errors_by_business(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which businesses the regressors misjudge: errors per run, model and reviewed business."""
+    lines = spread(review_lines(spark, base_dir).select("line_no", "line"), "line_no")
+    return ev.errors_by_business(prediction_exports(spark, base_dir), load_reviews(lines, extra=("business_id",)))
+
+
 def confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Actual rating against rounded star, counts and shares per run and regressor."""
     return ev.confusion_matrix(prediction_exports(spark, base_dir))
@@ -236,3 +245,13 @@ SELECT run_id,
        dense_rank() OVER (ORDER BY CASE WHEN isnan(rf_rmse) THEN 1 ELSE 0 END, rf_rmse)::INTEGER AS position,
        name, num_features, max_depth, num_trees, train_fraction, rf_rmse, dt_rmse
 FROM j"""
+
+ERRORS_BY_BUSINESS_SQL = f"""WITH {LOADED_REVIEWS_CTE},
+owners AS (
+    SELECT review_id, json_extract_string(line, '$.business_id') AS business_id
+    FROM reviews JOIN parsed USING (line_no) WHERE review_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY line_no DESC) = 1)
+SELECT run_id, model, business_id, count(*) AS rows, avg(actual) AS mean_actual, avg(prediction) AS mean_prediction,
+       sqrt(avg((prediction - actual) * (prediction - actual))) AS rmse, avg(abs(prediction - actual)) AS mae
+FROM prediction_exports LEFT JOIN owners USING (review_id)
+WHERE model IN ('dt', 'rf') GROUP BY run_id, model, business_id"""

@@ -95,6 +95,11 @@ def top_terms(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
     return corpus.top_terms(review_tokens(spark, base_dir), k)
 
 
+def term_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the reviews that use each feature term are rated."""
+    return corpus.term_ratings(review_tokens(spark, base_dir))
+
+
 def approx_distinct_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sketch estimates of distinct terms and distinct unigrams."""
     return corpus.approx_distinct_terms(review_tokens(spark, base_dir))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-REVIEW_FIELDS = "array<struct<review_id:string,text:string,stars:string>>"
+REVIEW_FIELDS = ("review_id", "text", "stars")
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 NOT_OBJECT = "not_object"
@@ -22,14 +22,16 @@ KEPT = "kept"
 CATEGORIES = (NOT_OBJECT, NULL_TEXT, BAD_LABEL, KEPT)
 
 
-def parse_review_json(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def parse_review_json(lines: DataFrame, line_col: str = "line", extra: tuple[str, ...] = ()) -> DataFrame:
     """Add ``is_object, review_id, text, label`` parsed from the JSON text in ``line_col``.
 
     The line is parsed as the content of an array, which must then hold exactly one
     object. So blank lines, ``null``, arrays, scalars, truncated objects, HTML, text after
     an object and two objects on a line all fail, while ``{}`` is an object without text.
+    ``extra`` names further string fields to add as columns.
     """
-    parsed = F.from_json(F.concat(F.lit("["), F.col(line_col), F.lit("]")), REVIEW_FIELDS, JSON_OPTIONS)
+    schema = "array<struct<" + ",".join(f"{name}:string" for name in REVIEW_FIELDS + extra) + ">>"
+    parsed = F.from_json(F.concat(F.lit("["), F.col(line_col), F.lit("]")), schema, JSON_OPTIONS)
     return (
         lines.withColumn("_reviews", parsed)
         .withColumn("_review", F.when(F.size("_reviews") == 1, F.get("_reviews", F.lit(0))))
@@ -37,6 +39,7 @@ def parse_review_json(lines: DataFrame, line_col: str = "line") -> DataFrame:
         .withColumn("review_id", F.when(F.col("is_object"), F.col("_review.review_id")))
         .withColumn("text", F.when(F.col("is_object"), F.col("_review.text")))
         .withColumn("label", F.when(F.col("is_object"), F.col("_review.stars").try_cast("double")))
+        .withColumns({name: F.col(f"_review.{name}") for name in extra})
         .drop("_review", "_reviews")
     )
 
@@ -56,16 +59,18 @@ def categorize_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return parse_review_json(lines, line_col).withColumn("category", load_category())
 
 
-def load_reviews(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("line_no",)) -> DataFrame:
-    """Labelled reviews ``(*keep, review_id, text, label)`` from raw dump lines.
+def load_reviews(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("line_no",),
+                 extra: tuple[str, ...] = ()) -> DataFrame:
+    """Labelled reviews ``(*keep, review_id, text, label, *extra)`` from raw dump lines.
 
     Rows with null text or a null or NaN label are dropped; empty text, null ids,
     repeated ids and labels off the 1-5 grid all pass, as the training job expects.
+    ``extra`` names further string fields of the review object to keep.
     """
-    parsed = parse_review_json(lines, line_col)
+    parsed = parse_review_json(lines, line_col, extra)
     return parsed.where(
         F.col("is_object") & F.col("text").isNotNull() & F.col("label").isNotNull() & ~F.isnan("label")
-    ).select(*keep, "review_id", "text", "label")
+    ).select(*keep, "review_id", "text", "label", *extra)
 
 
 def read_review_files(spark: SparkSession, path: str) -> DataFrame:
