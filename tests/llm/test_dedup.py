@@ -120,7 +120,16 @@ def test_one_near_copy_stays(spark):
                 assert component[a] == component[b]
     kept = simhash.drop_near_copies(frame(spark))
     assert kept.columns == frame(spark).columns
-    assert {r.doc_id for r in kept.collect()} == set(component.values())
+    ids = [r.doc_id for r in kept.collect()]
+    assert len(ids) == len(set(ids)) and set(ids) == set(component.values())
+
+
+def test_one_row_stays_where_ids_repeat(spark):
+    text = corpus()[0][1]
+    rows = [(None, text, "en", None, None), (None, text + " end", "en", "a", None), (None, text, "en", "b", None),
+            (7, text, "en", None, None), (8, None, "en", None, None), (8, "", "en", None, None), (9, " ", "en", None, None)]
+    kept = simhash.drop_near_copies(frame(spark, rows)).collect()
+    assert sorted(str(r.doc_id) for r in kept) == ["8", "None"]
 
 
 @pytest.mark.parametrize("job", [line_dedup.drop_repeated_lines, suffix_dedup.repeated_strings_report, simhash.near_copies_report])

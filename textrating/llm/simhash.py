@@ -67,12 +67,13 @@ def near_copy_groups(docs: DataFrame, size: int = SHINGLE_WORDS, most: int = MOS
 
 
 def drop_near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, most: int = MOST_BITS) -> DataFrame:
-    """Documents without near copies: of each group the one with the smallest id stays.
+    """Documents without near copies: of each group only the one with the smallest id stays.
 
-    Columns pass through. Rows that repeat both id and text count as one document.
+    Where several rows of a group have that id, one of them stays. Columns pass through.
     """
-    first = near_copy_groups(docs, size, most).where(F.col(ROW_ID) == F.col("component")).select(ROW_ID, ROW_HASH)
-    return keyed(docs).join(first, [ROW_ID, ROW_HASH], "left_semi").drop(ROW_ID, ROW_HASH)
+    groups = near_copy_groups(docs, size, most).groupBy("component")
+    first = groups.agg(F.min(F.struct(ROW_ID, ROW_HASH)).alias("first")).select("first.*")
+    return keyed(docs).join(first, [ROW_ID, ROW_HASH], "left_semi").dropDuplicates([ROW_ID, ROW_HASH]).drop(ROW_ID, ROW_HASH)
 
 
 def near_copies_report(docs: DataFrame) -> DataFrame:
