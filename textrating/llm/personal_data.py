@@ -140,7 +140,10 @@ def personal_data_report(docs: DataFrame) -> DataFrame:
     spans = find_personal_data(docs).groupBy(*KEY).agg(
         *[F.count_if(F.col("base") & (F.col("kind") == k)).alias(f"n_{k}") for k in KINDS],
         F.array_sort(F.collect_list(F.struct("start", order.alias("order"), "base", shown.alias("shown")))).alias("all"))
-    listed = lambda spans: F.array_join(F.transform(spans, lambda x: x["shown"]), ",")
+
+    def listed(some: Column) -> Column:
+        return F.array_join(F.transform(some, lambda x: x["shown"]), ",")
+
     every = F.coalesce("all", F.array().cast("array<struct<start:bigint,order:bigint,base:boolean,shown:string>>"))
     return keyed(docs.select("doc_id", "text")).drop("text").join(spans, KEY, "left").select(
         "doc_id", *[F.coalesce(f"n_{k}", F.lit(0)).cast("long").alias(f"n_{k}") for k in KINDS],

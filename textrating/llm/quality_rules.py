@@ -61,7 +61,9 @@ def _repeated_window_words(tokens: Column) -> Column:
 def quality_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     """Documents with a struct column ``measures`` of counts over the whole text."""
     body = F.coalesce(F.col(text), F.lit(""))
-    count = lambda kept: F.length(body) - F.length(F.translate(body, kept, ""))
+
+    def count(characters: str) -> Column:
+        return F.length(body) - F.length(F.translate(body, characters, ""))
 
     def line_counts(lines: Column) -> Column:
         return F.struct(
