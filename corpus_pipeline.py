@@ -38,8 +38,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of the mix, with the words taken from each and its first slot."""
-    return mixed_corpus(docs)
+    """The pieces of the mix, each with its own text and its place in the order; ``n_chars`` follows the text."""
+    mixed = mixed_corpus(docs)
+    return mixed.withColumn("n_chars", F.length("text").cast("long")).select(*mixed.columns)
 
 
 STAGES = [

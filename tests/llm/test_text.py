@@ -169,7 +169,25 @@ def test_mix_meets_targets(spark):
     assert all(abs(taken[t] - t) <= 1 for t in taken)
     assert sorted(mixing.mixing_report(docs.repartition(5)).collect(), key=str) == sorted(rows, key=str)
     mixed = mixing.mixed_corpus(docs)
-    assert mixed.columns == [*docs.columns, "taken", "first_slot"] and mixed.agg({"taken": "sum"}).first()[0] == sum(taken.values())
+    assert mixed.columns == [*docs.columns, "slot", "slot_word", "first_word", "n_words"] and mixed.agg({"n_words": "sum"}).first()[0] == sum(taken.values())
+
+
+def test_words_of_the_mix_meet_targets(spark):
+    rng = random.Random(8)
+    texts = {k: " \n" * (k % 2) + prose(rng, rng.randrange(1, 90)) + "\t " * (k % 3) for k in range(60)}
+    docs = spark.createDataFrame([(k, text, f"src{k % 3}") for k, text in texts.items()], "doc_id long, text string, source string")
+    rows = mixing.mixed_corpus(docs, block=32).collect()
+    sizes, held = Counter(), Counter()
+    for k, text in texts.items():
+        sizes[f"src{k % 3}"] += len(text.split())
+    for r in rows:
+        assert r.text.split() == texts[r.doc_id].split()[r.first_word:r.first_word + r.n_words]
+        held[r.source] += len(r.text.split())
+    targets = {r.source: r.target for r in mixing.source_targets(docs.select("source", mixing.word_count(docs.text).alias("size"))).collect()}
+    assert all(abs(held[source] - target) <= 1 for source, target in targets.items())
+    assert len({(r.slot, r.slot_word) for r in rows}) == len(rows)
+    whole = {(r.doc_id, r.first_word): r.text for r in rows if r.source == "src0"}
+    assert all("".join(whole[key] for key in sorted(whole) if key[0] == k) == text for k, text in texts.items() if k % 3 == 0)
 
 
 @pytest.mark.parametrize("job", [mixing.mixing_report, quality_rules.quality_rules_report, personal_data.personal_data_report, mixing.mixed_corpus])

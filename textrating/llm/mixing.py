@@ -14,13 +14,16 @@ from math import gcd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textrating.llm.common import ROW_HASH, ROW_ID, SPACES, keyed, stored
+from textrating.llm.common import ROW_HASH, ROW_ID, SPACES, keyed, let, stored
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST_REPEATS = 2
 BLOCK_WORDS = 512
 
+#: The places between a word and the white space before the next word.
+WORD_ENDS = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D]++[^\x20\x09-\x0D])"
+
 #: What tells documents apart; ``_row_copy`` numbers the rows that repeat both id and text.
 KEY = [ROW_ID, ROW_HASH, "_row_copy"]
 
@@ -127,10 +130,25 @@ def words_taken(docs: DataFrame, **options) -> DataFrame:
 
 
 def mixed_corpus(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix, with ``taken`` (words, repeats counted) and ``first_slot`` (where they first come)."""
-    taken = words_taken(docs, **options).where("taken > 0").select(*KEY, "taken", "first_slot")
-    kept = docs.drop("taken", "first_slot")
-    return keyed(kept).withColumn("_row_copy", _copy_number()).join(taken, KEY).select(*kept.columns, "taken", "first_slot")
+    """The mix itself: a row for each piece, with its own part of the text.
+
+    ``slot`` and ``slot_word`` give the order of the pieces; ``first_word`` and ``n_words`` say
+    which words of the document they hold. White space stays before the word that follows it,
+    so a document's pieces joined in order give back its text. Other columns are the document's.
+    """
+    _, pieces = mix_sources(docs.select("doc_id", "text", "source"), **options)
+    place = ["slot", "slot_word", "first_word", "n_words"]
+    taken = pieces.withColumnRenamed("at", "slot_word").groupBy(*KEY).agg(F.collect_list(F.struct(*place)).alias("_row_pieces"))
+    kept = docs.drop(*place)
+
+    def cut(parts: Column) -> Column:
+        return F.transform("_row_pieces", lambda x: F.struct(*[x[name].alias(name) for name in place], F.array_join(
+            F.slice(parts, (x["first_word"] + 1).cast("int"), x["n_words"].cast("int")), "").alias("text")))
+
+    found = keyed(kept).withColumn("_row_copy", _copy_number()).join(taken, KEY)
+    rows = found.withColumn("_row_piece", F.explode(let(F.split("text", WORD_ENDS), cut)))
+    return rows.select(*[F.col("_row_piece.text") if name == "text" else F.col(name) for name in kept.columns],
+                       *[F.col(f"_row_piece.{name}") for name in place])
 
 
 def mixing_report(docs: DataFrame) -> DataFrame:
