@@ -138,6 +138,17 @@ def test_page_text(body, want):
     assert main_text.main_text(PAGE % body, set()) == want
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="no-sidebar"><article><p>Text</p></article>',
+    '<body class="sidebar"><div id="page" class="nav-closed"><article class="post comment-open"><p>Text</p></article></div>',
+    '<div class="widget"><main class="menu"><p>Text</p><div class="comments-area"><article><p>Nice</p></article></div></main><p class="share">Share</p></div>',
+    '<div class="nav-closed"><p>Text</p></div><div class="sidebar-right"><p>Other</p></div>',
+    '<article><p>Text<span class="share"> Share</span></p></article><div class="related"><article><p>One</p></article></div>',
+])
+def test_names_of_wrappers_keep_the_text(page):
+    assert main_text.main_text(page, set()) == "Text"
+
+
 def test_site_furniture_is_removed(spark):
     page = '<body><div class="top"><p>Site name</p></div><div class="text"><p>Own text {0}</p><p>More {0}</p></div><div class="legal"><p>All rights</p></div>'
     rows = [(k, f"http://h.example/{k}", page.format(k)) for k in range(20)] + [(98, None, None), (99, "http://other.example/", page.format(1))]

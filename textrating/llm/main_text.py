@@ -33,6 +33,10 @@ HINTS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadc
          "cookies", "disqus", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related",
          "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 
+#: Words that only say which piece of the layout a name stands for.
+LAYOUT = {"area", "bar", "block", "bottom", "box", "buttons", "container", "icons", "inner", "item", "items", "left", "links", "list", "posts",
+          "right", "section", "site", "slot", "top", "unit", "wrapper"}
+
 DECAY = 0.9
 LEAST_IMPORTANCE = 0.1
 
@@ -48,15 +52,30 @@ class Block:
 
     path: str
     declared: bool
+    owner: int
+    marks: tuple[int, ...]
     parts: list[str] = field(default_factory=list)
 
     def text(self) -> str:
         return _SPACES.sub(" ", unescape("".join(self.parts))).strip(" ")
 
 
+def names_furniture(names: str) -> bool:
+    """Whether a class or id names a part beside the main text, and says nothing else.
+
+    ``comments-area`` does. ``no-sidebar`` and ``nav-closed`` tell the state of a page, so they don't.
+    """
+    return any(HINTS & parts and parts <= HINTS | LAYOUT for parts in (set(filter(None, _PART.split(name))) for name in names.split()))
+
+
 def read_blocks(html: str) -> list[Block]:
-    """The text blocks outside declared furniture, in page order."""
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, furniture, inside an article
+    """The text blocks outside declared furniture, in page order.
+
+    Class names never count against the page's longest article or what encloses it.
+    """
+    # Tag, path, furniture, the article it stands in (0: none), and the open elements whose names tell of furniture.
+    stack: list[tuple[str, str, bool, int, tuple[int, ...]]] = [("", "", False, 0, ())]
+    wrappers: list[tuple[int, ...]] = [()]  # for each article, such elements around it
     blocks, at, end = [], 0, len(html)
     current: Block | None = None
     while at < end:
@@ -64,7 +83,7 @@ def read_blocks(html: str) -> list[Block]:
         upto = tag.start() if tag else end
         if upto > at and not stack[-1][2]:
             if current is None:
-                current = Block(stack[-1][1], stack[-1][3])
+                current = Block(stack[-1][1], stack[-1][3] > 0, *stack[-1][3:])
                 blocks.append(current)
             current.parts.append(html[at:upto])
         if not tag:
@@ -94,12 +113,28 @@ def read_blocks(html: str) -> list[Block]:
             continue
         if name == "p" and stack[-1][0] == "p" or name == "li" and stack[-1][0] == "li":
             stack.pop()
-        _, path, furniture, article = stack[-1]
+        _, path, furniture, article, marks = stack[-1]
         attributes = tag[3] or tag[6] or ""
         names = " ".join(filter(None, (x for found in _NAMES.findall(attributes) for x in found))).lower() if attributes else ""
-        furniture = furniture or name in FURNITURE or name == "header" and not article or bool(names and HINTS & set(_PART.split(names)))
-        stack.append((name, f"{path}/{name}" + (f".{names}" if names else ""), furniture, article or name in ("article", "main")))
-    return [block for block in blocks if block.text()]
+        furniture = furniture or name in FURNITURE or name == "header" and not article
+        if names and name not in ("html", "body", "main", "article") and names_furniture(names):
+            if name in INLINE:
+                furniture = True
+            else:
+                marks = (*marks, at)
+        # An article inside an article is a comment or the like and belongs to the outer one.
+        if name == "main" or name == "article" and not any(open_tag[0] == "article" for open_tag in stack):
+            article = len(wrappers)
+            wrappers.append(marks)
+        stack.append((name, f"{path}/{name}" + (f".{names}" if names else ""), furniture, article, marks))
+    blocks = [block for block in blocks if block.text()]
+    if not any(block.marks for block in blocks):
+        return blocks
+    sizes = [0] * len(wrappers)
+    for block in blocks:
+        sizes[block.owner] += len(block.text()) * (block.owner > 0)
+    around = set(wrappers[sizes.index(max(sizes))])
+    return [block for block in blocks if around.issuperset(block.marks)]
 
 
 def host(url: Column) -> Column:
