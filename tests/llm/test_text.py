@@ -156,6 +156,22 @@ def test_site_furniture_is_removed(spark):
     assert got[5] == "Own text 5\n\nMore 5" and got[98] == "" and got[99].startswith("Site name")
 
 
+def test_articles_are_evidence_and_no_switch(spark):
+    rng = random.Random(9)
+    own = [prose(rng, 60).replace("\n", " ") for _ in range(12)]
+    kinds = {
+        "teasers": '<body><div class="text"><p>{0}</p></div><article class="card"><p>Read {1}</p></article>',
+        "notice": '<body><main><div class="top"><p>The site moves in May</p></div><p>{0}</p></main>',
+        "beside": '<body><article><p>{0}</p></article><div class="extra"><p>Seen {1} times</p></div>',
+        "copies": "<body><article><p>{2}</p></article>",
+    }
+    rows = [(100 * i + k, f"http://{kind}.example/{k}", page.format(text, k, own[0])) for i, (kind, page) in enumerate(kinds.items()) for k, text in enumerate(own)]
+    got = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for k, text in enumerate(own):
+        assert got[k].startswith(text)
+        assert (got[100 + k], got[200 + k], got[300 + k]) == (text, text, own[0])
+
+
 def test_mix_meets_targets(spark):
     docs = frame(spark)
     rows = mixing.mixing_report(docs).collect()

@@ -4,8 +4,9 @@ The pages of a host are merged into one tree by the path of their elements. For
 node the tree knows how its pages lay out its children (presentation) and what text they
 hold (content). A node whose layout and text hardly vary from page to page has low
 entropy, so it is furniture of the site, and that branch is removed from each page.
-Elements that declare what they are (navigation, forms, adverts, an article) are taken at
-their word.
+An article tag is evidence for the text inside it and, where articles hold most of a page,
+against the text outside. Elements that declare themselves furniture (navigation, forms,
+adverts) are taken at their word.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import md5
 from html import unescape
 
 import pandas as pd
@@ -40,6 +42,9 @@ LAYOUT = {"area", "bar", "block", "bottom", "box", "buttons", "container", "icon
 DECAY = 0.9
 LEAST_IMPORTANCE = 0.1
 
+#: An article tag counts as much as so many pages on which the text is new.
+ARTICLE_PAGES = 0.5
+
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<(/?)([A-Za-z][^\s/>]*)([^>]*)>", re.S)
 _NAMES = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _SPACES = re.compile(r"[\x20\x09-\x0D]+")
@@ -147,19 +152,30 @@ def _branches(path: str) -> list[str]:
 
 
 def _nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each node of a page outside an article: hashes of its layout and of its text."""
+    """For each node of a page: its layout, its text, and what article tags say of it.
+
+    ``page`` is a hash of the page's whole text, ``declared`` the share of the node's text in
+    articles, and ``support`` is 1 for text in articles and falls for other text as articles
+    hold more of the page.
+    """
     for batch in batches:
         rows = []
         for site, html in zip(batch["host"], batch["html"], strict=True):
-            nodes: dict[str, tuple[list[str], list[str]]] = {}
-            for block in read_blocks(html or ""):
-                if not block.declared:
-                    for branch in _branches(block.path):
-                        layout, content = nodes.setdefault(branch, ([], []))
-                        layout.append(block.path[len(branch):])
-                        content.append(block.text())
-            rows += [(site, branch, " ".join(dict.fromkeys(layout)), "\n".join(content)) for branch, (layout, content) in nodes.items()]
-        yield pd.DataFrame(rows, columns=["host", "branch", "layout", "content"])
+            nodes: dict[str, tuple[list[str], list[str], list[int]]] = {}
+            blocks = [(block, block.text()) for block in read_blocks(html or "")]
+            size = sum(len(text) for _, text in blocks)
+            outside = (sum(len(text) for block, text in blocks if not block.declared) / max(size, 1)) ** 2
+            page = md5("\n".join(text for _, text in blocks).encode("utf-8", "surrogatepass")).hexdigest()
+            for block, text in blocks:
+                for branch in _branches(block.path):
+                    layout, content, inside = nodes.setdefault(branch, ([], [], []))
+                    layout.append(block.path[len(branch):])
+                    content.append(text)
+                    inside.append(len(text) * block.declared)
+            for branch, (layout, content, inside) in nodes.items():
+                declared = sum(inside) / sum(map(len, content))
+                rows.append((site, page, branch, " ".join(dict.fromkeys(layout)), "\n".join(content), declared, declared + (1 - declared) * outside))
+        yield pd.DataFrame(rows, columns=["host", "page", "branch", "layout", "content", "declared", "support"])
 
 
 def site_furniture(pages: DataFrame) -> DataFrame:
@@ -167,32 +183,39 @@ def site_furniture(pages: DataFrame) -> DataFrame:
 
     The importance of a node blends the entropy of its layouts with how seldom its text
     recurs, both on a scale set by the number of pages; a node of one page counts fully.
+    Copies of a page count once. Article tags then raise or lower the importance.
     """
-    nodes = pages.select(host(F.col("url")).alias("host"), "html").mapInPandas(_nodes, "host string, branch string, layout string, content string")
-    seen = stored(nodes.groupBy("host", "branch", F.xxhash64("layout").alias("layout"), F.xxhash64("content").alias("content")).agg(
-        F.count("*").alias("n")), "style-tree")
+    nodes = pages.select(host(F.col("url")).alias("host"), "html").mapInPandas(
+        _nodes, "host string, page string, branch string, layout string, content string, declared double, support double")
+    once = nodes.groupBy("host", "branch", "page", F.xxhash64("layout").alias("layout"), F.xxhash64("content").alias("content")).agg(
+        F.max("declared").alias("declared"), F.max("support").alias("support"))
+    seen = stored(once.groupBy("host", "branch", "layout", "content").agg(
+        F.count("*").alias("n"), F.sum("declared").alias("declared"), F.sum("support").alias("support")), "style-tree")
     key = ["host", "branch"]
 
     def varied(column: str) -> DataFrame:
-        return seen.groupBy(*key, column).agg(F.sum("n").alias("n")).groupBy(*key).agg(
-            F.sum("n").alias("pages"), F.count("*").alias("kinds"), F.sum(F.col("n") * F.log("n")).alias("same"))
+        return seen.groupBy(*key, column).agg(*[F.sum(x).alias(x) for x in ("n", "declared", "support")]).groupBy(*key).agg(
+            F.sum("n").alias("pages"), F.count("*").alias("kinds"), F.sum(F.col("n") * F.log("n")).alias("same"),
+            (F.sum("declared") / F.sum("n")).alias("declared"), (F.sum("support") / F.sum("n")).alias("support"))
 
     shapes, texts = varied("layout"), varied("content").select(*key, F.col("same").alias("repeats"))
     total = F.col("pages") * F.log("pages")
     weight = F.pow(F.lit(DECAY), F.col("kinds"))
-    importance = F.when(F.col("pages") == 1, 1.0).otherwise(
+    own = F.when(F.col("pages") == 1, 1.0).otherwise(
         (1 - weight) * (1 - F.col("same") / total) + weight * (1 - F.col("repeats") / total))
+    told = ARTICLE_PAGES * F.col("declared")
+    importance = F.col("support") * (F.col("pages") * own + told) / (F.col("pages") + told)
     return shapes.join(texts, key).where(importance < LEAST_IMPORTANCE).groupBy("host").agg(F.collect_set("branch").alias("branches"))
 
 
 def main_text(html: str | None, branches: set[str]) -> str:
     """The page's main text: blocks joined by an empty line.
 
-    Where a page has an article, its text is the article's. Otherwise low-importance
-    branches go, unless nothing would be left.
+    Low-importance branches go. If nothing would be left, the page's articles stay, or else
+    all of its blocks.
     """
     blocks = read_blocks(html or "")
-    chosen = [b for b in blocks if b.declared] or [b for b in blocks if branches.isdisjoint(_branches(b.path))] or blocks
+    chosen = [b for b in blocks if branches.isdisjoint(_branches(b.path))] or [b for b in blocks if b.declared] or blocks
     return "\n\n".join(b.text() for b in chosen)
 
 
