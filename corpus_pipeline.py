@@ -33,7 +33,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item, nor a telling part of one."""
     return drop_leaks(docs, table(spark, sf_dir, "benchmark"))
 
 

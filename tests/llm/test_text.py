@@ -43,6 +43,21 @@ def test_long_text_is_read_whole():
     assert [m[2] for m in index.search([None, text])] == [start, start + len(item) + decontamination.PIECE_CHARS]
 
 
+def test_parts_of_items_are_found(spark):
+    rng = random.Random(10)
+    item = prose(rng, 60).replace("\n", " ")
+    part = item[70:230]
+    edited = part[:40] + "#" + part[41:100] + part[101:]
+    texts = [prose(rng, 50) + " | " + part + " | " + prose(rng, 50), edited, item[:30], prose(rng, 90), item[:90] + " | " + prose(rng, 40) + item[-90:], item]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = sorted((r.doc_id, r.start, r.end, r.edits) for r in decontamination.find_leaks(docs, benchmark).collect())
+    assert [x[0] for x in found] == [0, 1, 4, 4, 5] and found[1][3] == 2 and found[4] == (5, 0, len(item), 0)
+    start = texts[0].index(part)
+    assert abs(found[0][1] - start) < decontamination.STEP and abs(found[0][2] - start - len(part)) < decontamination.STEP
+    assert {r.doc_id for r in decontamination.drop_leaks(docs, benchmark).collect()} == {2, 3}
+
+
 def test_quality_model_on_held_out_rows(spark):
     rng = random.Random(7)
     good = [(k, prose(rng, 80), 1) for k in range(150)]

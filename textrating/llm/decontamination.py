@@ -6,13 +6,16 @@ shares at least m - q + 1 - q * e of its q-grams with it, and all of them lie on
 bands of e + 1; any such group falls into two neighbouring bands, so bands are judged in
 overlapping pairs. Only pairs that reach the bound are aligned, within their diagonals.
 
+Overlapping windows of each item are looked up in the same way, so that a document which
+holds only a part of an item is found too. Windows that meet in a text are joined.
+
 The benchmark is read in blocks of bounded size, and each block is compared with every
 document in one pass without a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +25,10 @@ from pyspark.sql import functions as F
 
 GRAM = 8
 EDIT_RATE = 0.1
-BLOCK_CHARS = 4_000_000
+#: Characters of a window and from one window to the next: any 79 characters in a row hold a whole window.
+WINDOW, STEP = 64, 16
+#: Windows make an index about five times as large as the items alone.
+BLOCK_CHARS = 800_000
 PIECE_CHARS = 200_000
 MATCHES = "item_id long, start long, end long, edits long"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -46,9 +52,15 @@ def _grams(codes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Index:
-    """The q-grams of a block of benchmark items, sorted, with where each stands."""
+    """The q-grams of a block of benchmark items and their windows, sorted, with where each stands.
+
+    ``wholes`` has the item of each entry, and ``offsets`` where in it a window begins; it is
+    -1 for the item itself.
+    """
 
     ids: list[int]
+    wholes: list[int]
+    offsets: list[int]
     items: list[np.ndarray]
     lengths: np.ndarray
     budgets: np.ndarray
@@ -62,7 +74,13 @@ class Index:
     @classmethod
     def build(cls, rows: list[tuple[int, str]], edit_rate: float) -> Index:
         kept = [(i, _characters(text)) for i, text in rows if len(text) >= GRAM]
-        items = [codes for _, codes in kept]
+        items, wholes, offsets = [codes for _, codes in kept], list(range(len(kept))), [-1] * len(kept)
+        for whole, (_, codes) in enumerate(kept):
+            last = len(codes) - WINDOW
+            for offset in sorted({*range(0, last, STEP), last}) if last > 0 else ():
+                items.append(codes[offset:offset + WINDOW])
+                wholes.append(whole)
+                offsets.append(offset)
         lengths = np.array([len(x) for x in items], np.int64)
         budgets = np.minimum((edit_rate * lengths).astype(np.int64), (lengths - GRAM) // GRAM)
         parts = [_grams(x) for x in items]
@@ -74,7 +92,7 @@ class Index:
         bits = max(16, int(64 * len(unique)).bit_length())
         seen = np.zeros(1 << bits, bool)
         seen[(unique * _MIX) >> np.uint64(64 - bits)] = True
-        return cls([i for i, _ in kept], items, lengths, budgets, unique, np.append(first, len(grams)), owner[order], place[order], seen,
+        return cls([i for i, _ in kept], wholes, offsets, items, lengths, budgets, unique, np.append(first, len(grams)), owner[order], place[order], seen,
                    np.uint64(64 - bits))
 
     def candidates(self, codes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
@@ -92,7 +110,9 @@ class Index:
         item, diagonal = self.item[entry], np.repeat(at, times) - self.place[entry]
         widths = self.budgets + 1
         shift = np.int64(1) << 40
-        keys, counts = np.unique(item * shift + diagonal // widths[item] + (shift >> 1), return_counts=True)
+        groups = item * shift + diagonal // widths[item] + (shift >> 1)
+        order = np.argsort(groups, kind="stable")
+        keys, begins, counts = np.unique(groups[order], return_index=True, return_counts=True)
         owner, band = keys // shift, keys % shift - (shift >> 1)
         follows = np.append(keys[1:] == keys[:-1] + 1, False)
         preceded = np.insert(keys[1:] == keys[:-1] + 1, 0, False)
@@ -101,13 +121,13 @@ class Index:
         for k in np.flatnonzero((both >= enough) & (follows | ~preceded)):
             one, width = int(owner[k]), int(widths[owner[k]])
             low, high = int(band[k]) * width, int(band[k] + 2) * width
-            inside = (item == one) & (diagonal >= low) & (diagonal < high)
+            inside = order[begins[k]:begins[k] + both[k]]
             if len(np.unique(self.place[entry[inside]])) >= enough[k]:
                 yield one, low, high, int(np.bincount(diagonal[inside] - low).argmax()) + low
 
-    def align(self, codes: np.ndarray, item: int, low: int, high: int) -> tuple[int, int, int] | None:
-        """Best place of the item in the text that starts on these diagonals: start, end, edits."""
-        wanted, budget = self.items[item], int(self.budgets[item])
+    @staticmethod
+    def align(codes: np.ndarray, wanted: np.ndarray, budget: int, low: int, high: int) -> tuple[int, int, int] | None:
+        """Best place of what is wanted in the text that starts on these diagonals: start, end, edits."""
         low, high = low - budget, high + budget
         width, one = high - low, np.int64(1) << 40
         padded = np.full(width + len(wanted), np.uint32(0xFFFFFFFF))
@@ -126,7 +146,7 @@ class Index:
         return (low + start, low + best + len(wanted), edits) if edits <= budget else None
 
     def search(self, texts: list[str | None]) -> list[tuple[int, int, int, int, int]]:
-        """Every item in every text: number of the text, item id, start, end, edits.
+        """Every item or part of one in every text: number of the text, item id, start, end, edits.
 
         Long texts are read in pieces that overlap by more than an item, short ones joined,
         with a gap between them that no alignment can bridge.
@@ -142,10 +162,10 @@ class Index:
             for item, low, high, fullest in self.candidates(codes):
                 end = fullest + len(self.items[item])
                 exact = fullest >= 0 and np.array_equal(codes[fullest:end], self.items[item])
-                if place := (fullest, end, 0) if exact else self.align(codes, item, low, high):
+                if place := (fullest, end, 0) if exact else self.align(codes, self.items[item], int(self.budgets[item]), low, high):
                     k = int(np.searchsorted(starts, place[1] - 1, "right")) - 1
                     row, shift = pieces[k][0], pieces[k][1] - int(starts[k])
-                    found[row, item, place[1] + shift] = (row, self.ids[item], max(0, place[0] + shift), place[1] + shift, place[2])
+                    found[row, item, place[1] + shift] = (row, item, max(0, place[0] + shift), place[1] + shift, place[2])
             pieces.clear()
 
         held = 0
@@ -157,7 +177,30 @@ class Index:
                     flush()
                     held = 0
         flush()
-        return sorted(found.values(), key=lambda x: (x[0], x[2], x[3]))
+        return sorted(self._joined(texts, found.values()), key=lambda x: (x[0], x[2], x[3]))
+
+    def _joined(self, texts: list[str | None], found: Iterable[tuple[int, int, int, int, int]]) -> Iterator[tuple[int, int, int, int, int]]:
+        """Whole items as they are, and the windows outside them, joined where they overlap in the text."""
+        groups: dict[tuple[int, int], tuple[list, list]] = {}
+        for row, entry, *place in found:
+            groups.setdefault((row, self.wholes[entry]), ([], []))[self.offsets[entry] >= 0].append((*place, self.offsets[entry]))
+        for (row, whole), (items, windows) in groups.items():
+            yield from ((row, self.ids[whole], *place) for *place, _ in items)
+            parts: list[list[tuple[int, int, int, int]]] = []
+            for window in sorted(windows):
+                if any(window[0] < end and start < window[1] for start, end, *_ in items):
+                    continue
+                if parts and window[0] < max(end for _, end, *_ in parts[-1]):
+                    parts[-1].append(window)
+                else:
+                    parts.append([window])
+            for part in parts:
+                start, end, edits = part[0][0], max(x[1] for x in part), sum(x[2] for x in part)
+                if edits and len(part) > 1:  # overlapping windows count an edit more than once
+                    first, last = min(x[3] for x in part), max(x[3] for x in part) + WINDOW
+                    place = self.align(_characters(texts[row][start:end]), self.items[whole][first:last], edits, 0, 1)
+                    edits = place[2] if place else edits
+                yield row, self.ids[whole], start, end, edits
 
 
 def _indexes(benchmark: DataFrame, edit_rate: float) -> Iterator[Index]:
@@ -178,10 +221,10 @@ def _holds_item(index: Index):
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RATE) -> DataFrame:
-    """A row for each benchmark item found in a document: doc_id, item_id, start, end, edits.
+    """A row for each benchmark item, or part of one, found in a document: doc_id, item_id, start, end, edits.
 
-    An item counts when the whole of it stands in the text with at most ``edit_rate`` edits
-    a character, letter case aside. Null texts and items shorter than eight characters
+    An item counts when the whole of it or a window of 64 characters stands in the text with
+    at most ``edit_rate`` edits a character, letter case aside. Null texts and items shorter than eight characters
     never match; repeated rows are each searched.
     """
     def scan(index: Index):
@@ -199,7 +242,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RA
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RATE) -> DataFrame:
-    """Documents that hold no benchmark item, all columns unchanged; null texts stay."""
+    """Documents that hold no benchmark item or part of one, all columns unchanged; null texts stay."""
     for index in _indexes(benchmark, edit_rate):
         docs = docs.where(~F.pandas_udf(_holds_item(index), "boolean")(F.col("text")))
     return docs
