@@ -89,9 +89,12 @@ def class_weights(train: DataFrame, label_col: str = "label") -> DataFrame:
     )
 
 
-def weighted_classes(train: DataFrame, weights: DataFrame, label_col: str = "label") -> DataFrame:
-    """Train rows with labels 1-5, their ``class_index`` and ``weight`` (five-row broadcast join)."""
+def weighted_classes(train: DataFrame, weights: DataFrame, label_col: str = "label", how: str = "inner") -> DataFrame:
+    """Train rows with labels 1-5, their ``class_index`` and ``weight`` (five-row broadcast join).
+
+    With ``how="left"`` other rows stay and have neither.
+    """
     w = F.broadcast(weights.select(F.col("label").alias("_wl"), "class_index", "weight"))
-    return train.join(w, train[label_col] == w["_wl"], "inner").drop("_wl").withColumn(
+    return train.join(w, train[label_col] == w["_wl"], how).drop("_wl").withColumn(
         "class_index", F.col("class_index").cast("double")
     )

@@ -2,8 +2,10 @@
 
 The job reads its input three times: to fit the IDF weights, to fill the cache of
 training features that both models train from, and to score the test side with both
-models at once. Two one-row probes before that check that neither side is empty. All ten measures come out of one aggregation over the cached scores,
-and the error sample needs no join because both predictions sit on the same row.
+models at once. Two one-row probes before that check that neither side is empty. The
+cache is filled before the first model, so its time covers fitting alone. All ten measures
+come out of one aggregation over the cached scores, and the error sample needs no join
+because both predictions sit on the same row.
 """
 
 from __future__ import annotations
@@ -119,12 +121,19 @@ def prepare_sides(reviews: DataFrame, params: ExperimentParams) -> PreparedSides
     model = fit_featurizer(reviews, params)
     train = model.transform(side(reviews, TRAIN)).select("label", "features")
     test = model.transform(side(reviews, TEST)).select("review_id", "label", "features")
-    return PreparedSides(model, train.persist(StorageLevel.MEMORY_AND_DISK), test.persist(StorageLevel.MEMORY_AND_DISK))
+    return PreparedSides(model, filled(train), test.persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def filled(features: DataFrame) -> DataFrame:
+    """The features in memory or on disk, computed now and not within the first fit that reads them."""
+    features = features.persist(StorageLevel.MEMORY_AND_DISK)
+    features.count()
+    return features
 
 
 def fit_models(model: PipelineModel, train_features: DataFrame, params: ExperimentParams,
                models: tuple[str, ...] = ("dt", "rf")) -> FittedRegressors:
-    """Fit the named models (``dt`` tree, ``rf`` forest) on cached training features."""
+    """Fit and time the named models (``dt`` tree, ``rf`` forest) on training features whose cache is filled."""
     fitted = FittedRegressors(model)
     if "dt" in models:
         t = time.perf_counter()
@@ -160,7 +169,7 @@ def fit_regressors(reviews: DataFrame, params: ExperimentParams, models: tuple[s
     a lost executor recomputes its share from the input.
     """
     model = fit_featurizer(reviews, params)
-    train_features = model.transform(side(reviews, TRAIN)).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    train_features = filled(model.transform(side(reviews, TRAIN)).select("label", "features"))
     try:
         return fit_models(model, train_features, params, models)
     finally:

@@ -32,16 +32,13 @@ def parse_review_json(lines: DataFrame, line_col: str = "line", extra: tuple[str
     """
     schema = "array<struct<" + ",".join(f"{name}:string" for name in REVIEW_FIELDS + extra) + ">>"
     parsed = F.from_json(F.concat(F.lit("["), F.col(line_col), F.lit("]")), schema, JSON_OPTIONS)
-    return (
-        lines.withColumn("_reviews", parsed)
-        .withColumn("_review", F.when(F.size("_reviews") == 1, F.get("_reviews", F.lit(0))))
-        .withColumn("is_object", F.col("_review").isNotNull())
-        .withColumn("review_id", F.when(F.col("is_object"), F.col("_review.review_id")))
-        .withColumn("text", F.when(F.col("is_object"), F.col("_review.text")))
-        .withColumn("label", F.when(F.col("is_object"), F.col("_review.stars").try_cast("double")))
-        .withColumns({name: F.col(f"_review.{name}") for name in extra})
-        .drop("_review", "_reviews")
-    )
+    # Unpacking the result keeps one parse: the optimizer would copy a plain column into every filter that uses it.
+    once = F.inline(F.array(F.struct(parsed.alias("_reviews"))))
+    review = F.when(F.size("_reviews") == 1, F.get("_reviews", F.lit(0)))
+    return lines.select("*", once).withColumns({
+        "is_object": review.isNotNull(), "review_id": review["review_id"], "text": review["text"],
+        "label": review["stars"].try_cast("double"), **{name: review[name] for name in extra},
+    }).drop("_reviews")
 
 
 def load_category(is_object: str = "is_object", text: str = "text", label: str = "label") -> Column:
