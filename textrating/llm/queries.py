@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textrating.llm import decontamination, line_dedup, main_text, mixing, personal_data, quality_model, quality_rules, simhash, suffix_dedup
+from textrating.llm import (
+    decontamination, lexical_search, line_dedup, main_text, mixing, passage_dedup, personal_data, quality_model, quality_rules, simhash, suffix_dedup,
+)
 from textrating.llm.common import table
 
 
@@ -51,3 +53,13 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def string_deduplication(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once long repeated strings are removed."""
     return suffix_dedup.repeated_strings_report(table(spark, folder, "documents"))
+
+
+def search_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that score highest for each benchmark item."""
+    return lexical_search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def passage_deduplication(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once word passages that also occur elsewhere are removed."""
+    return passage_dedup.repeated_passages_report(table(spark, folder, "documents"))
