@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.helpers import SCHEMA, corpus, frame, prose
@@ -235,3 +236,53 @@ def test_words_of_the_mix_meet_targets(spark):
 @pytest.mark.parametrize("job", [mixing.mixing_report, quality_rules.quality_rules_report, personal_data.personal_data_report, mixing.mixed_corpus])
 def test_empty_table(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_escapes_of_random_strings():
+    # Made-up strings of control characters and backslashes, in every order.
+    rng = random.Random(3)
+    parts = [*chat_format.CONTROL, "|", "[", "<", "s>", "INST]", "/", "a", "|>", "\\", "\\", "\\"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(9))) for _ in range(30000)] + ["[\\|", "<\\INST]", "[\\s>"]
+    escaped = chat_format.escape(pa.array(texts)).to_pylist()
+    assert [chat_format.unescape(x) for x in escaped] == texts
+    assert not any(control in x for x in escaped for control in chat_format.CONTROL)
+
+
+def _fewest_edits(item: str, text: str) -> int:
+    """Edits between an item and the part of a text most like it."""
+    row = [0] * (len(text) + 1)
+    for k, char in enumerate(item, 1):
+        last, row = row, [k]
+        for j, other in enumerate(text):
+            row.append(min(last[j] + (char != other), last[j + 1] + 1, row[j] + 1))
+    return min(row)
+
+
+def test_leaks_against_full_alignment():
+    rng = random.Random(13)
+    items = [(k, "".join(rng.choices("abcd efgh", k=60)).strip()) for k in range(4)]
+    index = decontamination.Index.build(items, 0.1)
+    budget = dict(zip(index.ids, index.budgets.tolist(), strict=False))
+    texts = []
+    for _ in range(60):
+        letters = list(rng.choice(items)[1])
+        for _ in range(rng.randrange(10)):
+            at = rng.randrange(len(letters))
+            letters[at:at + 1] = rng.choice([[], ["x"], [letters[at], "y"]])
+        texts.append("".join(rng.choices("abcd", k=30) + letters + rng.choices("efgh", k=30)))
+    found = {(row, item): edits for row, item, _, _, edits in index.search(texts)}
+
+    def read(text: str) -> str:
+        """As the search compares it: single spaces, and no character more than three times in a row."""
+        return re.sub(r"(.)\1{3,}", r"\1\1\1", " ".join(text.split()))
+
+    want = {(row, item): edits for row, text in enumerate(texts) for item, own in items if (edits := _fewest_edits(read(own), read(text))) <= budget[item]}
+    assert found == want and len({edits for edits in want.values()}) > 3
+
+
+def test_indented_code_is_searched_fast():
+    rng = random.Random(14)
+    items = [(k, "\n".join("    " * rng.randrange(1, 6) + "".join(rng.choices("abcdefg_()", k=12)) for _ in range(12)) + "\n" + "-" * 70) for k in range(160)]
+    index = decontamination.Index.build(items, 0.1)
+    texts = [" " * 200_000, "-" * 200_000, "x\n" + items[5][1].replace("    ", "\t") + "\nx", "\n".join(["        pass"] * 5000)]
+    assert [(row, item, edits) for row, item, _, _, edits in index.search(texts)] == [(2, 5, 0)]

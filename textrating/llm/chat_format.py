@@ -23,8 +23,8 @@ START, TEXT, END = b"<|start|>", b"<|text|>", b"<|end|>"
 #: Markers of this template and those that common chat tokenizers read as control tokens.
 CONTROL = ("<|", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 _CONTROL = "|".join(re.escape(x[0]) + r"\\*" + re.escape(x[1:]) for x in CONTROL)
-_ESCAPED = re.compile("(" + "|".join(re.escape(x[0]) for x in sorted(set(y[0] for y in CONTROL))) + r")\\(?=\\*(?:"
-                      + "|".join(re.escape(x[1:]) for x in CONTROL) + "))")
+#: The last backslash put into a control string: each first character with the rest that belongs to it.
+_ESCAPED = re.compile("|".join(rf"(?<={re.escape(x[0])})\\(?=\\*{re.escape(x[1:])})" for x in CONTROL))
 
 FORMATTED = "conv_id long, n_turns long, formatted string, loss array<struct<start:long,end:long>>"
 
@@ -41,7 +41,7 @@ def escape(texts: pa.Array) -> pa.Array:
 
 
 def unescape(text: str) -> str:
-    return _ESCAPED.sub(r"\1", text)
+    return _ESCAPED.sub("", text)
 
 
 def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

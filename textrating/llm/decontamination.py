@@ -4,7 +4,10 @@ By the q-gram lemma, an item of m characters that stands in a text with at most
 shares at least m - q + 1 - q * e of its q-grams with it, and all of them lie on diagonals
 (place in the text minus place in the item) no more than e apart. Diagonals are counted in
 bands of e + 1; any such group falls into two neighbouring bands, so bands are judged in
-overlapping pairs. Only pairs that reach the bound are aligned, within their diagonals.
+overlapping pairs. Only pairs that reach the bound are aligned, within their diagonals; where
+such pairs follow one another, as in texts that repeat themselves, they are aligned as one.
+Letter case is ignored. White space of any length counts as one space, and of any other character
+that repeats three stay, so that indented code and ruled lines don't match each other everywhere.
 
 Overlapping windows of each item are looked up in the same way, so that a document which
 holds only a part of an item is found too. Windows that meet in a text are joined.
@@ -39,9 +42,16 @@ for _low, _high in ((0x41, 0x5A), (0xC0, 0xD6), (0xD8, 0xDE)):
     _FOLD[_low:_high + 1] += 0x20
 
 
-def _characters(text: str) -> np.ndarray:
+def _characters(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of a text in lower case with repeated characters cut short, and the place of each in the text."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    return np.where(codes < 256, _FOLD[codes & 255], codes)
+    codes = np.where(codes < 256, _FOLD[codes & 255], codes)
+    space = (codes == 32) | (codes - np.uint32(9) < 5)
+    places = np.flatnonzero(~space | np.append(True, ~space[:-1])[:len(space)])
+    codes = np.where(space, np.uint32(32), codes)[places]
+    fourth = np.zeros(len(codes), bool)
+    fourth[3:] = (codes[3:] == codes[:-3]) & (codes[2:-1] == codes[:-3]) & (codes[1:-2] == codes[:-3])
+    return codes[~fourth], places[~fourth]
 
 
 def _grams(codes: np.ndarray) -> np.ndarray:
@@ -73,7 +83,7 @@ class Index:
 
     @classmethod
     def build(cls, rows: list[tuple[int, str]], edit_rate: float) -> Index:
-        kept = [(i, _characters(text)) for i, text in rows if len(text) >= GRAM]
+        kept = [(i, codes) for i, text in rows for codes, _ in [_characters(text.strip())] if len(codes) >= GRAM]
         items, wholes, offsets = [codes for _, codes in kept], list(range(len(kept))), [-1] * len(kept)
         for whole, (_, codes) in enumerate(kept):
             last = len(codes) - WINDOW
@@ -118,10 +128,12 @@ class Index:
         preceded = np.insert(keys[1:] == keys[:-1] + 1, 0, False)
         both = counts + np.where(follows, np.append(counts[1:], 0), 0)
         enough = self.lengths[owner] - GRAM + 1 - GRAM * self.budgets[owner]
-        for k in np.flatnonzero((both >= enough) & (follows | ~preceded)):
+        full = np.flatnonzero((both >= enough) & (follows | ~preceded))
+        for run in np.split(full, np.flatnonzero((np.diff(full) != 1) | (np.diff(keys[full]) != 1)) + 1) if len(full) else ():
+            k, last = run[0], run[-1]
             one, width = int(owner[k]), int(widths[owner[k]])
-            low, high = int(band[k]) * width, int(band[k] + 2) * width
-            inside = order[begins[k]:begins[k] + both[k]]
+            low, high = int(band[k]) * width, int(band[last] + 2) * width
+            inside = order[begins[k]:begins[last] + both[last]]
             if len(np.unique(self.place[entry[inside]])) >= enough[k]:
                 yield one, low, high, int(np.bincount(diagonal[inside] - low).argmax()) + low
 
@@ -151,18 +163,19 @@ class Index:
         Long texts are read in pieces that overlap by more than an item, short ones joined,
         with a gap between them that no alignment can bridge.
         """
-        gap = "\0" * (GRAM + 2 * int(max(self.budgets, default=0)))
+        gap = "\0\1" * (GRAM + int(max(self.budgets, default=0)))
         overlap = 2 * int(max(self.lengths, default=0))
         found: dict[tuple[int, int, int], tuple[int, int, int, int, int]] = {}
         pieces: list[tuple[int, int, str]] = []
 
         def flush() -> None:
-            codes = _characters(gap.join(piece for _, _, piece in pieces))
+            codes, places = _characters(gap.join(piece for _, _, piece in pieces))
             starts = np.cumsum([0, *[len(piece) + len(gap) for _, _, piece in pieces]])
             for item, low, high, fullest in self.candidates(codes):
                 end = fullest + len(self.items[item])
                 exact = fullest >= 0 and np.array_equal(codes[fullest:end], self.items[item])
                 if place := (fullest, end, 0) if exact else self.align(codes, self.items[item], int(self.budgets[item]), low, high):
+                    place = int(places[max(0, place[0])]), int(places[min(place[1], len(places)) - 1]) + 1, place[2]
                     k = int(np.searchsorted(starts, place[1] - 1, "right")) - 1
                     row, shift = pieces[k][0], pieces[k][1] - int(starts[k])
                     found[row, item, place[1] + shift] = (row, item, max(0, place[0] + shift), place[1] + shift, place[2])
@@ -198,7 +211,7 @@ class Index:
                 start, end, edits = part[0][0], max(x[1] for x in part), sum(x[2] for x in part)
                 if edits and len(part) > 1:  # overlapping windows count an edit more than once
                     first, last = min(x[3] for x in part), max(x[3] for x in part) + WINDOW
-                    place = self.align(_characters(texts[row][start:end]), self.items[whole][first:last], edits, 0, 1)
+                    place = self.align(_characters(texts[row][start:end])[0], self.items[whole][first:last], edits, 0, 1)
                     edits = place[2] if place else edits
                 yield row, self.ids[whole], start, end, edits
 
@@ -224,8 +237,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RA
     """A row for each benchmark item, or part of one, found in a document: doc_id, item_id, start, end, edits.
 
     An item counts when the whole of it or a window of 64 characters stands in the text with
-    at most ``edit_rate`` edits a character, letter case aside. Null texts and items shorter than eight characters
-    never match; repeated rows are each searched.
+    at most ``edit_rate`` edits a character, letter case and the length of white space aside. Null texts and items
+    shorter than eight characters never match; repeated rows are each searched.
     """
     def scan(index: Index):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
