@@ -67,6 +67,17 @@ def test_strings_against_brute_force(spark):
         assert tuple(row)[1:] == want[LOWEST if row.doc_id is None else row.doc_id]
 
 
+def test_strings_of_many_texts_without_id(spark):
+    passage = " ".join(f"word{k}" for k in range(30))
+    texts = [f"{k}x{passage}y{k}" for k in range(3000)]
+    rows = suffix_dedup.drop_repeated_strings(spark.createDataFrame([(None, x) for x in texts], "doc_id long, text string")).collect()
+    assert len(rows) == 3000 and all(r.doc_id is None for r in rows)
+    # The first copy of the passage stays; its neighbours differ, or agree by a few characters.
+    removed = sorted(r.n_removed for r in rows)
+    assert removed[0] == 0 and removed[1] >= len(passage) + 2 and {r.n_spans for r in rows} == {0, 1}
+    assert sorted(r.n_bytes for r in rows) == sorted(map(len, texts))
+
+
 def test_fingerprint():
     words = "The quick\tbrown  Fox".split()
     hashes = [xxhash.xxh64_intdigest(" ".join(words[k:k + 3]).lower().encode(), 42) for k in range(2)]

@@ -17,28 +17,28 @@ that can matter:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textrating.llm.common import ROW_ID, stored
+from textrating.llm.common import ROW_HASH, ROW_ID, keyed, stored
 
 LENGTH = 100
 GRAM = 32
 SHALLOW_WORDS = 3
-PARTS = 1024
+#: Anchors go to this many parts, or more where a part would stand for more text. A task holds one part at a time.
+PARTS, PART_BYTES = 1024, 1 << 27
 PIECE_BYTES = 1 << 18
-TAG = "_row_tag"
-KEY = [ROW_ID, TAG]
+KEY = [ROW_ID, ROW_HASH]
 
 _SPAN = LENGTH - GRAM + 1
 _A, _B, _C, _P = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93))
 _PLACE = np.uint64((1 << 20) - 1)
 #: One run of windows: anchor, checksum of its bytes, document, first start, anchor's offset, windows.
-RUN = np.dtype([("anchor", "<u8"), ("sum", "<u8"), ("id", "<i8"), ("tag", "<u2"), ("at", "<u8"), ("offset", "u1"), ("n", "u1")])
+RUN = np.dtype([("anchor", "<u8"), ("sum", "<u8"), ("id", "<i8"), ("tag", "<i8"), ("at", "<u8"), ("offset", "u1"), ("n", "u1")])
 _POWERS = np.full(PIECE_BYTES + LENGTH + 1, _P)
 _POWERS[0] = 1
 _POWERS = np.multiply.accumulate(_POWERS)
@@ -101,42 +101,45 @@ def _elsewhere(runs: np.ndarray, same: np.ndarray) -> np.ndarray:
     return same & ~own
 
 
-_FOUND = "_row_id long, _row_tag int, at long, n int, anchor long"
+_FOUND = f"{ROW_ID} long, {ROW_HASH} long, at long, n int, anchor long"
 
 
 def _rows(runs: np.ndarray, settled: bool) -> pa.RecordBatch:
     anchor = pa.nulls(len(runs), pa.int64()) if settled else pa.array(runs["anchor"].astype(np.uint64).view(np.int64))
     return pa.RecordBatch.from_arrays(
-        [pa.array(runs["id"].astype(np.int64)), pa.array(runs["tag"].astype(np.int32)), pa.array(runs["at"].astype(np.int64)),
-         pa.array(runs["n"].astype(np.int32)), anchor], ["_row_id", "_row_tag", "at", "n", "anchor"])
+        [pa.array(runs["id"].astype(np.int64)), pa.array(runs["tag"].astype(np.int64)), pa.array(runs["at"].astype(np.int64)),
+         pa.array(runs["n"].astype(np.int32)), anchor], [*KEY, "at", "n", "anchor"])
 
 
-def _file_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _file_runs(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Packs the runs of many documents by part of the anchors; copies within a batch are settled here."""
-    for batch in batches:
-        found = []
-        for key, tag, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
-            data = np.frombuffer(text.as_buffer(), np.uint8)
-            for start in range(0, max(0, len(data) - LENGTH + 1), PIECE_BYTES):
-                runs = find_runs(data[start:start + PIECE_BYTES + LENGTH - 1])
-                runs["at"] += np.uint64(start)
-                runs["id"], runs["tag"] = key, tag
-                found.append(runs)
-        if not found:
-            continue
-        runs, same = _in_order(np.concatenate(found))
-        later, runs = runs[_elsewhere(runs, same)], runs[~same]
-        part = (runs["anchor"] % np.uint64(PARTS)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        runs, cuts = runs[order], np.searchsorted(part[order], np.arange(PARTS + 1))
-        full = [p for p in range(PARTS) if cuts[p] < cuts[p + 1]]
-        blobs = [_packed(runs[cuts[p]:cuts[p + 1]]) for p in full]
-        settled = [False] * len(full)
-        for start in range(0, len(later), 4096):
-            full.append(start // 4096 % PARTS)
-            blobs.append(_packed(later[start:start + 4096]))
-            settled.append(True)
-        yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array(settled), pa.array(blobs, pa.binary())], ["part", "settled", "runs"])
+    return lambda batches: (packed for batch in batches for packed in _packed_parts(batch, parts))
+
+
+def _packed_parts(batch: pa.RecordBatch, parts: int) -> Iterator[pa.RecordBatch]:
+    found = []
+    for key, tag, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
+        data = np.frombuffer(text.as_buffer(), np.uint8)
+        for start in range(0, max(0, len(data) - LENGTH + 1), PIECE_BYTES):
+            runs = find_runs(data[start:start + PIECE_BYTES + LENGTH - 1])
+            runs["at"] += np.uint64(start)
+            runs["id"], runs["tag"] = key, tag
+            found.append(runs)
+    if not found:
+        return
+    runs, same = _in_order(np.concatenate(found))
+    later, runs = runs[_elsewhere(runs, same)], runs[~same]
+    part = (runs["anchor"] % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    runs, cuts = runs[order], np.searchsorted(part[order], np.arange(parts + 1))
+    full = np.flatnonzero(np.diff(cuts)).tolist()
+    blobs = [_packed(runs[cuts[p]:cuts[p + 1]]) for p in full]
+    settled = [False] * len(full)
+    for start in range(0, len(later), 4096):
+        full.append(start // 4096 % parts)
+        blobs.append(_packed(later[start:start + 4096]))
+        settled.append(True)
+    yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array(settled), pa.array(blobs, pa.binary())], ["part", "settled", "runs"])
 
 
 def _match_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +174,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data, runs = text.as_buffer().to_pybytes(), runs.values
             anchors, at, n = (runs.field(i).to_pylist() for i in range(3))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchors, pa.int64()), pa.array([key.as_py()] * len(at), pa.int64()), pa.array([tag.as_py()] * len(at), pa.int32()),
+                [pa.array(anchors, pa.int64()), pa.array([key.as_py()] * len(at), pa.int64()), pa.array([tag.as_py()] * len(at), pa.int64()),
                  pa.array(at, pa.int64()), pa.array([data[a:a + k + LENGTH - 1] for a, k in zip(at, n, strict=True)], pa.binary())],
                 ["anchor", *KEY, "at", "piece"])
 
@@ -229,7 +232,7 @@ def _sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         heads = np.flatnonzero(cuts)
         own = owner[later[heads]]
         return pa.RecordBatch.from_arrays(
-            [pa.array(ids[own]), pa.array(tags[own].astype(np.int32)), pa.array(at[later[heads]].astype(np.int64)),
+            [pa.array(ids[own]), pa.array(tags[own]), pa.array(at[later[heads]].astype(np.int64)),
              pa.array(np.diff(np.append(heads, len(later))).astype(np.int32))], [*KEY, "at", "n"])
 
     held: list[tuple] = []
@@ -274,17 +277,17 @@ def drop_repeated_strings(docs: DataFrame) -> DataFrame:
     means a smaller doc_id (null first) or an earlier place in the document. A null text
     counts as empty. Rows that repeat id and text are one document, each with its result.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    keys = {ROW_ID: F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))), TAG: F.pmod(F.xxhash64(text), F.lit(65536)).cast("int")}
-    documents = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.cast("binary").alias("_text"), *[v.alias(k) for k, v in keys.items()])
-    filed = documents.select(*KEY, "_text").mapInArrow(_file_runs, "part int, settled boolean, runs binary")
+    documents = keyed(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))).select(
+        "doc_id", F.col("text").cast("binary").alias("_text"), *KEY)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    filed = documents.select(*KEY, "_text").mapInArrow(_file_runs(max(PARTS, size // PART_BYTES)), "part int, settled boolean, runs binary")
     found = stored(filed.repartition("part").sortWithinPartitions("part").mapInArrow(_match_runs, _FOUND), "runs")
 
     open_runs = found.where("anchor is not null").groupBy(*KEY).agg(F.collect_set(F.struct("anchor", "at", "n")).alias("_runs"))
     pieces = documents.join(open_runs, KEY).select(*KEY, "_text", "_runs").mapInArrow(
-        _cut_out, f"anchor long, {ROW_ID} long, {TAG} int, at long, piece binary")
+        _cut_out, f"anchor long, {ROW_ID} long, {ROW_HASH} long, at long, piece binary")
     sorted_out = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _sort_suffixes, f"{ROW_ID} long, {TAG} int, at long, n int")
+        _sort_suffixes, f"{ROW_ID} long, {ROW_HASH} long, at long, n int")
     covered = found.where("anchor is null").select(*KEY, "at", "n").union(sorted_out).groupBy(*KEY).agg(
         F.collect_list(F.struct("at", "n")).alias("_runs"))
     return documents.join(covered, KEY, "left").select("doc_id", "_text", "_runs").mapInArrow(
