@@ -61,15 +61,8 @@ def repeated_places(docs: DataFrame, min_lines: int = 2, min_words: int = 10) ->
     return found.union(runs)
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 2, min_words: int = 10) -> DataFrame:
-    """Documents without the later copies of repeated line runs.
-
-    A run counts if it has ``min_lines`` lines, or one line of ``min_words`` words. The
-    first copy, by ``doc_id`` (null first) and place in the text, stays. Lines without a
-    word never count, and stay unless nothing else is left; then the text is empty. A null
-    text stays null. Rows that repeat both id and text count as one document. Adds
-    ``n_lines`` (lines with a word) and ``n_removed``; other columns pass through.
-    """
+def _rewritten(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """Documents with ``_row_new``: the text without repeated lines, its lines with a word, and how many went."""
     documents = keyed(docs)
     removed = repeated_places(documents.select(*KEY, "text"), min_lines, min_words).groupBy(*KEY).agg(
         F.collect_set("place").alias("_row_removed"))
@@ -81,11 +74,25 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 2, min_words: int = 10
             return F.when(F.size(filled) == F.size("_row_removed"), F.lit("")).otherwise(
                 F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
 
-        return F.struct(F.size(_filled(lines)).alias("n"), F.when(F.col("_row_removed").isNull(), F.col("text")).otherwise(
-            let(_filled(lines), kept)).alias("text"))
+        return F.struct(
+            F.when(F.col("_row_removed").isNull(), F.col("text")).otherwise(let(_filled(lines), kept)).alias("text"),
+            F.size(_filled(lines)).cast("long").alias("n_lines"), F.coalesce(F.size("_row_removed"), F.lit(0)).cast("long").alias("n_removed"))
+
+    return documents.join(removed, KEY, "left").withColumn("_row_new", let(F.split(F.coalesce("text", F.lit("")), "\n"), rebuilt)).drop(*KEY, "_row_removed")
+
+
+def drop_repeated_lines(docs: DataFrame, min_lines: int = 2, min_words: int = 10) -> DataFrame:
+    """Documents without the later copies of repeated line runs.
+
+    A run counts if it has ``min_lines`` lines, or one line of ``min_words`` words. The
+    first copy, by ``doc_id`` (null first) and place in the text, stays. Lines without a
+    word never count, and stay unless nothing else is left; then the text is empty. A null
+    text stays null. Rows that repeat both id and text count as one document. Adds
+    ``n_lines`` (lines with a word) and ``n_removed``; other columns pass through.
+    """
+    return _rewritten(docs, min_lines, min_words).withColumns({x: F.col(f"_row_new.{x}") for x in ("text", "n_lines", "n_removed")}).drop("_row_new")
+
 
-    out = documents.join(removed, KEY, "left").withColumn("_row_new", let(F.split(F.coalesce("text", F.lit("")), "\n"), rebuilt))
-    return out.withColumns({
-        "text": F.col("_row_new.text"), "n_lines": F.col("_row_new.n").cast("long"),
-        "n_removed": F.coalesce(F.size("_row_removed"), F.lit(0)).cast("long"),
-    }).drop(*KEY, "_row_removed", "_row_new")
+def without_repeated_lines(docs: DataFrame, min_lines: int = 2, min_words: int = 10) -> DataFrame:
+    """As ``drop_repeated_lines``, with the columns of ``docs`` alone; only ``text`` changes."""
+    return _rewritten(docs, min_lines, min_words).withColumn("text", F.col("_row_new.text")).select(*docs.columns)

@@ -11,13 +11,13 @@ from textrating.llm.common import let, words
 
 WINDOW = 8
 
-#: Frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "the", "of", "and", "to", "a", "in", "is", "that", "was", "for",
-    "der", "die", "das", "und", "den", "zu", "mit", "von", "ist", "nicht",
-    "le", "la", "les", "de", "des", "et", "en", "un", "une", "est",
-    "el", "los", "las", "que", "y", "del", "se", "por", "con", "no",
-)
+#: Frequent function words by language. Texts of other or unknown languages are not judged by them.
+STOP_WORDS = {
+    "en": ("the", "of", "and", "to", "a", "in", "is", "that", "was", "for"),
+    "de": ("der", "die", "das", "und", "den", "zu", "mit", "von", "ist", "nicht"),
+    "fr": ("le", "la", "les", "de", "des", "et", "en", "un", "une", "est"),
+    "es": ("el", "los", "las", "que", "y", "del", "se", "por", "con", "no"),
+}
 
 #: A document is kept while each measure lies within [low, high]; None leaves a side open.
 THRESHOLDS = (
@@ -58,8 +58,8 @@ def _repeated_window_words(tokens: Column) -> Column:
         let(F.transform(tokens, lambda w: F.xxhash64(w)), hashed))
 
 
-def quality_measures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Documents with a struct column ``measures`` of counts over the whole text."""
+def quality_measures(docs: DataFrame, text: str = "text") -> Column:
+    """A struct of counts over the whole text, and whether the column ``lang`` names a language with stop words."""
     body = F.coalesce(F.col(text), F.lit(""))
 
     def count(characters: str) -> Column:
@@ -77,17 +77,19 @@ def quality_measures(docs: DataFrame, text: str = "text") -> DataFrame:
             F.size(tokens).cast("long").alias("n_words"),
             _repeated_window_words(tokens).alias("n_repeat_words"),
             F.size(F.filter(tokens, lambda w, i: w == F.get(tokens, i - 1))).cast("long").alias("n_echoes"),
-            F.size(F.filter(tokens, lambda w: F.lower(w).isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
+            F.size(F.filter(tokens, lambda w: F.lower(w).isin(*sum(STOP_WORDS.values(), ())))).cast("long").alias("n_stop_words"),
         )
 
     with_words = F.filter(F.split(body, "\n"), lambda x: F.length(F.translate(x, " \t\x0b\x0c\r", "")) > 0)
-    return docs.withColumn("measures", F.struct(
+    listed = F.col("lang").isin(*STOP_WORDS) if "lang" in docs.columns else F.lit(False)
+    return F.struct(
         F.length(F.translate(body, " \t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),
         count("#*$%&|<>").cast("long").alias("n_symbols"),
         count("!").cast("long").alias("n_exclaims"),
         let(words(body), word_counts).alias("of_words"),
         let(with_words, line_counts).alias("of_lines"),
-    ))
+        F.coalesce(listed, F.lit(False)).alias("has_stop_words"),
+    )
 
 
 def _ratios(m: Column) -> dict[str, Column]:
@@ -99,7 +101,7 @@ def _ratios(m: Column) -> dict[str, Column]:
         "echoed_word_share": m["of_words"]["n_echoes"] / n_words,
         "symbols_per_word": m["n_symbols"] / n_words,
         "exclaims_per_word": m["n_exclaims"] / n_words,
-        "stop_word_share": m["of_words"]["n_stop_words"] / n_words,
+        "stop_word_share": F.when(m["has_stop_words"], m["of_words"]["n_stop_words"] / n_words).otherwise(F.lit(1.0)),
         "repeated_line_share": m["of_lines"]["n_dup_lines"] / n_lines,
         "trailing_dots_share": m["of_lines"]["n_dotted"] / n_lines,
     }
@@ -120,12 +122,17 @@ def apply_quality_rules(docs: DataFrame, thresholds: tuple = THRESHOLDS) -> Data
     itself. Other columns pass through, except any named ``measures`` or ``kept``, which
     the new ones replace. The plan is one projection over the scan, without a shuffle.
     """
-    return quality_measures(docs).withColumn("kept", compile_rules(F.col("measures"), thresholds))
+    return docs.withColumn("measures", quality_measures(docs)).withColumn("kept", compile_rules(F.col("measures"), thresholds))
+
+
+def drop_failing(docs: DataFrame, thresholds: tuple = THRESHOLDS) -> DataFrame:
+    """Documents that pass the rules, with all their columns unchanged."""
+    return docs.withColumn("_row_measures", quality_measures(docs)).where(compile_rules(F.col("_row_measures"), thresholds)).drop("_row_measures")
 
 
 def quality_rules_report(docs: DataFrame) -> DataFrame:
     """Per document its counts, the two basic failures and the verdict."""
-    judged = apply_quality_rules(docs.select("doc_id", "text"))
+    judged = apply_quality_rules(docs.select("doc_id", "text", *{"lang"}.intersection(docs.columns)))
     m, w = F.col("measures"), F.col("measures.of_words")
     failed = (w["n_words"] < 20) | (100 * w["n_repeat_words"] > 30 * w["n_words"])
     return judged.select(
