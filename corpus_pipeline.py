@@ -11,20 +11,20 @@ from pyspark.sql import functions as F
 
 from textrating.llm.common import stored, table
 from textrating.llm.decontamination import drop_leaks
-from textrating.llm.line_dedup import drop_repeated_lines
+from textrating.llm.line_dedup import without_repeated_lines
 from textrating.llm.mixing import mixed_corpus
-from textrating.llm.quality_rules import apply_quality_rules
+from textrating.llm.quality_rules import drop_failing
 from textrating.llm.simhash import drop_near_copies
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return apply_quality_rules(docs).where("kept").select(*docs.columns)
+    return drop_failing(docs)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without later copies of repeated line runs; ``n_chars`` follows the text."""
-    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
