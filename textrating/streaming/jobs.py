@@ -161,6 +161,49 @@ def running_rating_metrics(spark: SparkSession, source: str, updates: str, check
     run_updates(ev.rating_metrics(rows, ["run_id", "model"]), updates, checkpoint)
 
 
+def _seen_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The lines seen up to the batch before this one; None for the first."""
+    return spark.read.parquet(os.path.join(path, f"batch={batch_id - 1}")) if batch_id else None
+
+
+def ingest_new_reviews(spark: SparkSession, source: str, target: str, days: int = 90, files_per_trigger: int | None = None) -> None:
+    """Parse landed lines into ``target/reviews``, leaving out lines already seen in the last ``days``.
+
+    Files must arrive in the order of ``loaded_at``. What is remembered is a digest of each line and when it
+    last landed, and only while it can still matter. Each batch writes its reviews and this memory under its
+    own number, from the memory of the batch before, so a batch that runs again replaces its own output.
+    """
+    reviews, seen = os.path.join(target, "reviews"), os.path.join(target, "seen")
+    limit = F.expr(f"INTERVAL {int(days) * 24} HOURS")
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        day = F.floor(F.unix_seconds("loaded_at") / 86400)
+        # Within a day only a line's first landing can be new, so at most one row a day is put in order.
+        daily = batch.groupBy("digest", day.alias("day")).agg(F.min(F.struct("loaded_at", "line_no")).alias("first"), F.max("loaded_at").alias("last"))
+        before = _seen_before(batch.sparkSession, seen, batch_id)
+        known = daily if before is None else daily.unionByName(before, allowMissingColumns=True)
+        in_order = Window.partitionBy("digest").orderBy("last", F.col("first").isNotNull())
+        previous = F.lag("last").over(in_order)
+        new = known.withColumn("previous", previous).where(
+            F.col("first").isNotNull() & (F.col("previous").isNull() | (F.col("first.loaded_at") > F.col("previous") + limit)))
+        batch.join(new.select("first.line_no"), "line_no", "left_semi").drop("digest").write.mode("overwrite").parquet(
+            os.path.join(reviews, f"batch={batch_id}"))
+        latest = batch.agg(F.max("loaded_at")).first()[0]
+        kept = known.groupBy("digest").agg(F.max("last").alias("last"))
+        if latest is not None:
+            kept = kept.where(F.col("last") >= F.lit(latest) - limit)
+        kept.write.mode("overwrite").parquet(os.path.join(seen, f"batch={batch_id}"))
+        batch.unpersist()
+
+    lines = _source(spark, source, LINE_SCHEMA, files_per_trigger).withColumn("digest", F.unhex(F.sha2("line", 256)))
+    query = (
+        rv.load_reviews(lines, keep=("line_no", "loaded_at", "digest")).writeStream.foreachBatch(take)
+        .option("checkpointLocation", os.path.join(target, "checkpoint")).trigger(availableNow=True).start()
+    )
+    _run_to_end(query)
+
+
 def _table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
@@ -173,6 +216,13 @@ def stream_load_reviews(spark: SparkSession, base_dir: str, target: str | None =
     return spark.read.schema(REVIEW_SCHEMA).parquet(table)
 
 
+def stream_new_reviews(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Ingest the dump as a stream without lines seen in the last 90 days; return the review table."""
+    out = target or work_dir(spark, "stream_new_reviews")
+    ingest_new_reviews(spark, _table_path(base_dir, "review_lines"), out)
+    return spark.read.schema(REVIEW_SCHEMA).parquet(os.path.join(out, "reviews")).drop("batch")
+
+
 def stream_scoring(spark: SparkSession, base_dir: str, target: str | None = None,
                    params: ExperimentParams = ExperimentParams()) -> DataFrame:
     """Score the streamed reviews with a forest fitted once on a batch read; return the predictions.
@@ -220,7 +270,7 @@ def stream_rating_metrics(spark: SparkSession, base_dir: str, target: str | None
 
 
 __all__ = [
-    "ingest_reviews", "score_stream", "daily_star_counts", "hourly_counts", "running_rating_metrics",
+    "ingest_reviews", "ingest_new_reviews", "stream_new_reviews", "score_stream", "daily_star_counts", "hourly_counts", "running_rating_metrics",
     "latest_rows", "stream_load_reviews", "stream_scoring", "stream_daily_star_counts",
     "stream_windowed_counts_watermark", "stream_rating_metrics",
 ]
