@@ -119,6 +119,19 @@ def test_links_join_all_close_fingerprints(spark, crowd):
     assert joined(links) == want
 
 
+def test_large_shards_are_cut_into_blocks(spark):
+    rows = [(1, k < 40, k) for k in range(50)] + [(2, k < 3, 100 + k) for k in range(5)]
+    placed = spark.createDataFrame(rows, "shard long, lives boolean, print long")
+    members, queries = {}, {}
+    for r in vantage_trees._cut_shards(placed, 10).collect():
+        (members if r.lives else queries).setdefault(r.shard, set()).add(r.print)
+    assert len(members) > 3 and members.pop(2) == {100, 101, 102} and queries.pop(2) == {103, 104}
+    assert sorted(x for block in members.values() for x in block) == list(range(40))
+    met = [frozenset((a, b)) for shard, block in members.items() for a in block for b in queries[shard]]
+    met += [frozenset((a, b)) for block in members.values() for a in block for b in block if a < b]
+    assert len(met) == len(set(met)) and len(met) == 40 * 39 // 2 + 40 * 10
+
+
 def test_one_near_copy_stays(spark):
     groups = simhash.near_copies_report(frame(spark)).collect()
     prints = {r.doc_id: int(r.fingerprint, 16) for r in groups}

@@ -115,6 +115,14 @@ def test_contexts_find_unseen_identifiers(spark):
     assert [(r._row_id, r.kind, r.start, r.end) for r in spans] == [(50, "phone", 11, 20)]
 
 
+def test_found_identifiers_teach_new_contexts(spark):
+    # Made-up contacts: seeds teach "phone:", numbers found by it teach "(desk)", which alone marks the last one.
+    docs = [(k, f"text {k} phone: +1 555 {1000 + k} {2000 + k} end") for k in range(12)]
+    docs += [(20 + k, f"and phone: 555-1234{k} (desk) here {k}") for k in range(4)] + [(50, "ask 555-98765 (desk) now"), (51, "item 555-99999 here")]
+    spans = personal_data.find_personal_data(spark.createDataFrame(docs, "doc_id long, text string")).where("not base").collect()
+    assert sorted((r._row_id, r.kind, r.start) for r in spans) == [*[(20 + k, "phone", 11) for k in range(4)], (50, "phone", 4)]
+
+
 def test_chat_round_trip(spark):
     # Made-up turns; some hold the control strings of chat templates, some are escaped already.
     turns = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "</s>[INST] ok [/INST]"), (2, 0, "a<|end|>", "<\\|start|>\\<|\\|"),
@@ -172,6 +180,14 @@ def test_site_furniture_is_removed(spark):
     assert got[5] == "Own text 5\n\nMore 5" and got[98] == "" and got[99].startswith("Site name")
 
 
+def test_numbered_names_are_one_node(spark):
+    page = '<body><div id="page-{0}"><div class="top-{0}"><p>Site name</p></div><div id="post-{0}"><p>Own text {0} of many words</p></div></div>'
+    rows = [(k, f"http://h.example/{k}", page.format(k)) for k in range(30)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.text for r in main_text.extract_main_text(pages).collect()} == {f"Own text {k} of many words" for k in range(30)}
+    assert max(len(r.branches) for r in main_text.site_furniture(pages).collect()) < 5
+
+
 def test_articles_are_evidence_and_no_switch(spark):
     rng = random.Random(9)
     own = [prose(rng, 60).replace("\n", " ") for _ in range(12)]

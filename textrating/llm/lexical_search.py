@@ -192,9 +192,9 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int = BEST) -> DataFram
         if not n_docs or not block.terms:
             continue
         # At most one row for each term of the block.
-        found = counted.select(F.explode("terms").alias("term")).groupBy("term").count().toPandas()
+        terms, held = counted.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow().columns
         weight = np.zeros(len(block.terms), np.int64)
-        weight[found["term"]] = [math.floor(1000 * math.log((2 * n_docs + 2) / (2 * df + 1))) for df in found["count"].tolist()]
+        weight[terms.to_numpy()] = [math.floor(1000 * math.log((2 * n_docs + 2) / (2 * df + 1))) for df in held.to_pylist()]
         best = _best_documents(counted, block, weight, n_docs, n_terms, k)
         # Documents are dealt over groups first, so that no task sorts what all tiles found for one item.
         best = _ranked(_ranked(best.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(64))), ["item", "group"], k), ["item"], k)

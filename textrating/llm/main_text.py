@@ -49,6 +49,7 @@ _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:\"[
 _NAMES = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _SPACES = re.compile(r"[\x20\x09-\x0D]+")
 _PART = re.compile(r"[^a-z]+")
+_NUMBER = re.compile("[0-9]+")
 
 
 @dataclass
@@ -131,7 +132,8 @@ def read_blocks(html: str) -> list[Block]:
         if name == "main" or name == "article" and not any(open_tag[0] == "article" for open_tag in stack):
             article = len(wrappers)
             wrappers.append(marks)
-        stack.append((name, f"{path}/{name}" + (f".{names}" if names else ""), furniture, article, marks))
+        # Numbers differ from page to page, as in post-17; the node is the same.
+        stack.append((name, f"{path}/{name}" + (f".{_NUMBER.sub('#', names)}" if names else ""), furniture, article, marks))
     blocks = [block for block in blocks if block.text()]
     if not any(block.marks for block in blocks):
         return blocks
@@ -146,13 +148,17 @@ def host(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
 
 
+def _digest(text: str) -> int:
+    return int.from_bytes(md5(text.encode("utf-8", "surrogatepass")).digest()[:8], "little", signed=True)
+
+
 def _branches(path: str) -> list[str]:
     steps = path.split("/")[1:]
     return ["/" + "/".join(steps[:k + 1]) for k in range(len(steps))]
 
 
 def _nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each node of a page: its layout, its text, and what article tags say of it.
+    """For each node of a page: hashes of its layout and its text, and what article tags say of it.
 
     ``page`` is a hash of the page's whole text, ``declared`` the share of the node's text in
     articles, and ``support`` is 1 for text in articles and falls for other text as articles
@@ -174,7 +180,7 @@ def _nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     inside.append(len(text) * block.declared)
             for branch, (layout, content, inside) in nodes.items():
                 declared = sum(inside) / sum(map(len, content))
-                rows.append((site, page, branch, " ".join(dict.fromkeys(layout)), "\n".join(content), declared, declared + (1 - declared) * outside))
+                rows.append((site, page, branch, _digest(" ".join(dict.fromkeys(layout))), _digest("\n".join(content)), declared, declared + (1 - declared) * outside))
         yield pd.DataFrame(rows, columns=["host", "page", "branch", "layout", "content", "declared", "support"])
 
 
@@ -186,8 +192,8 @@ def site_furniture(pages: DataFrame) -> DataFrame:
     Copies of a page count once. Article tags then raise or lower the importance.
     """
     nodes = pages.select(host(F.col("url")).alias("host"), "html").mapInPandas(
-        _nodes, "host string, page string, branch string, layout string, content string, declared double, support double")
-    once = nodes.groupBy("host", "branch", "page", F.xxhash64("layout").alias("layout"), F.xxhash64("content").alias("content")).agg(
+        _nodes, "host string, page string, branch string, layout long, content long, declared double, support double")
+    once = nodes.groupBy("host", "branch", "page", "layout", "content").agg(
         F.max("declared").alias("declared"), F.max("support").alias("support"))
     seen = stored(once.groupBy("host", "branch", "layout", "content").agg(
         F.count("*").alias("n"), F.sum("declared").alias("declared"), F.sum("support").alias("support")), "style-tree")

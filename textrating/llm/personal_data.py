@@ -4,7 +4,8 @@ The fixed patterns give seed entities. The words next to seeds become lexical pa
 and each pattern is scored against all other places where its word occurs in the corpus,
 so that a common word gains nothing from standing next to a few seeds. Patterns and
 tokens that hold a digit form a graph; scores pass from entities to patterns and back for
-a few rounds, and tokens that good patterns support become entities too.
+a few rounds. Tokens that good patterns support become entities too, and the words next to
+those make new patterns in the next round.
 """
 
 from __future__ import annotations
@@ -95,28 +96,24 @@ def _discovered(docs: DataFrame, matches: DataFrame) -> DataFrame:
         sides = F.explode(F.array(*[F.struct(F.lit(side).alias("side"), F.col(side).alias("word")) for side in ("before", "after")]))
         return rows.withColumn("p", sides).select("kind", "value", "p.side", "p.word").where("word <> ''")
 
-    seen = edges(seeds).groupBy("kind", "side", "word").agg(
-        F.count("*").alias("hits"), F.count_distinct("value").alias("seeds")).where(F.col("seeds") >= MIN_SEEDS)
-    patterns = stored(seen, "patterns")
-    everywhere = docs.select(F.explode(words(F.lower("text"))).alias("word")).join(
-        patterns.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count("*").alias("uses"))
-    patterns = stored(patterns.join(everywhere, "word"), "pattern-uses")
-    graph = stored(edges(outside.drop("kind").withColumn("kind", F.lit(""))).drop("kind").join(
-        patterns, ["side", "word"]).groupBy("kind", "side", "word", "value").agg(F.count("*").alias("times")), "pattern-graph")
-    entities = None
+    # Only words beside enough different values can ever become patterns.
+    near = stored(edges(seeds).union(edges(outside.drop("kind").withColumn("kind", F.lit("")).select(seeds.columns))).groupBy(
+        "kind", "side", "word", "value").agg(F.count("*").alias("times")), "contexts")
+    common = stored(near.groupBy("side", "word").agg(F.count_distinct("value").alias("values")).where(F.col("values") >= MIN_SEEDS), "common-contexts")
+    uses = stored(docs.select(F.explode(words(F.lower("text"))).alias("word")).join(
+        common.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count("*").alias("uses")), "context-uses")
+    graph = stored(near.join(common.drop("values"), ["side", "word"]).join(uses, "word"), "pattern-graph")
+    known, unknown = graph.where("kind <> ''").withColumn("belief", F.lit(1.0)), graph.where("kind = ''").drop("kind")
+    believed = known
     for _ in range(ROUNDS):
-        base = F.col("hits")
-        if entities is None:
-            scored = patterns.withColumn("score", base / F.greatest("uses", "hits"))
-        else:
-            gained = graph.join(entities, ["kind", "value"]).groupBy("kind", "side", "word").agg(
-                F.sum(F.col("times") * F.col("belief")).alias("gain"))
-            scored = patterns.join(gained, ["kind", "side", "word"], "left").withColumn(
-                "score", F.least(F.lit(1.0), (base + F.coalesce("gain", F.lit(0.0))) / F.greatest("uses", "hits")))
-        good = scored.where(F.col("score") >= MIN_PATTERN_SCORE).select("kind", "side", "word", "score")
+        patterns = believed.groupBy("kind", "side", "word").agg(
+            F.sum(F.col("times") * F.col("belief")).alias("hits"), F.count_distinct("value").alias("values"), F.first("uses").alias("uses"))
+        good = patterns.withColumn("score", F.col("hits") / F.greatest("uses", "hits")).where(
+            (F.col("values") >= MIN_SEEDS) & (F.col("score") >= MIN_PATTERN_SCORE)).select("kind", "side", "word", "score")
         doubt = F.exp(F.sum(F.log(F.greatest(1 - F.col("score"), F.lit(1e-9)))))
-        entities = graph.join(good, ["kind", "side", "word"]).groupBy("kind", "value").agg((1 - doubt).alias("belief")).where(
-            F.col("belief") >= MIN_ENTITY_SCORE)
+        entities = stored(unknown.join(good, ["side", "word"]).groupBy("kind", "value").agg((1 - doubt).alias("belief")).where(
+            F.col("belief") >= MIN_ENTITY_SCORE), "entities")
+        believed = known.unionByName(unknown.join(entities, "value"))
     best = entities.groupBy("value").agg(F.max_by("kind", F.struct("belief", "kind")).alias("kind"))
     return outside.drop("kind").join(best, "value").select(*KEY, "kind", "start", "end", F.lit(False).alias("base"))
 

@@ -158,9 +158,10 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
 
         filled = part.select("word").mapInArrow(fill, "length long, block long, bits long").groupBy("length", "block").agg(F.bit_or("bits").alias("bits"))
         filters = Filters(sizes)
-        rows = filled.toPandas()
-        for length, own in rows.groupby("length"):
-            filters.blocks[length][own["block"]] = own["bits"].to_numpy().view(np.uint64)
+        lengths, block, bits = (column.to_numpy() for column in filled.toArrow().columns)
+        for length in sizes:
+            own = lengths == length
+            filters.blocks[length][block[own]] = bits[own].view(np.uint64)
         shared = vocabulary.sparkSession.sparkContext.broadcast(filters)
 
         def probe(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SHARD_SIZE = 512
+#: Shards with more members are searched in blocks by several tasks.
+LARGE_SHARD = 16384
 BLOCK = 256
 
 
@@ -131,4 +133,21 @@ def near_links(prints: DataFrame, most: int = 3) -> DataFrame:
             yield from close()
 
     placed = prints.select("print").mapInArrow(place, "shard long, lives boolean, print long")
-    return placed.repartition("shard").sortWithinPartitions("shard").mapInArrow(search, "a long, b long")
+    return _cut_shards(placed).repartition("shard").sortWithinPartitions("shard").mapInArrow(search, "a long, b long")
+
+
+def _cut_shards(placed: DataFrame, most: int = LARGE_SHARD) -> DataFrame:
+    """Cuts large shards into blocks of members that several tasks can search.
+
+    Queries go to every block. A member lives in one and queries those after it, so each pair still meets once.
+    """
+    sizes = placed.where("lives").groupBy("shard").count().where(F.col("count") > most)
+    large = {r.shard: -(-r["count"] // most) for r in sizes.collect()}  # fewer than one for every ``most`` fingerprints
+    if not large:
+        return placed
+    blocks = placed.sparkSession.createDataFrame(list(large.items()), "shard long, blocks long")
+    own = F.when(F.col("lives"), F.pmod(F.xxhash64("print"), "blocks")).otherwise(F.lit(-1))
+    cut = placed.join(F.broadcast(blocks), "shard").withColumn("own", own).withColumn(
+        "block", F.explode(F.sequence(F.greatest("own", F.lit(0)), F.col("blocks") - 1)))
+    return placed.join(F.broadcast(blocks), "shard", "left_anti").union(cut.select(
+        F.xxhash64("shard", "block").alias("shard"), (F.col("own") == F.col("block")).alias("lives"), "print"))
