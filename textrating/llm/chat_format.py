@@ -41,7 +41,7 @@ def escape(texts: pa.Array) -> pa.Array:
 
 
 def unescape(text: str) -> str:
-    return _ESCAPED.sub("", text)
+    return _ESCAPED.sub("", text) if "\\" in text else text
 
 
 def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
