@@ -50,6 +50,37 @@ def test_longer_runs(spark):
     assert got == {1: "a\nb\nc\nd", 2: "x\ny", 3: "b\nc\nz"}
 
 
+def longest_earlier_runs(texts, min_lines):
+    """For each document its maximal runs that start earlier too, by comparing every pair of places."""
+    docs = [[x for x in (text or "").split("\n") if x.split()] for text in texts]
+    places = [(d, k) for d, lines in enumerate(docs) for k in range(len(lines))]
+
+    def common(a, b):
+        x, y = docs[a[0]][a[1]:], docs[b[0]][b[1]:]
+        return next((k for k, (i, j) in enumerate(zip(x, y, strict=False)) if i != j), min(len(x), len(y)))
+
+    found, reached = set(), {}
+    for n, place in enumerate(places):
+        lengths = [common(place, other) for other in places[:n]]
+        best = max(lengths, default=0)
+        if best >= min_lines and place[1] + best > reached.get(place[0], 0):
+            found.add((*place, best, *places[lengths.index(best)]))
+            reached[place[0]] = place[1] + best
+    return found
+
+
+@pytest.mark.parametrize("min_lines", [1, 2, 3, 50])
+def test_maximal_runs_against_brute_force(spark, min_lines):
+    rng = np.random.default_rng(min_lines)
+    texts = ["\n".join(rng.choice(list("abcd "), size)) for size in rng.integers(0, 25, 25)]
+    texts += [texts[3] + "\n" + texts[7], "a\n" * 21, None, "", texts[5], "\n".join(f"line {k}" for k in range(13))]
+    texts += ["new\n" + texts[-1], texts[-1] + "\nnew"]
+    docs = spark.createDataFrame([*enumerate(texts), (5, texts[5])], "doc_id long, text string")
+    got = line_dedup.find_repeated_runs(docs, min_lines).collect()
+    assert len(got) == len(set(got))
+    assert {tuple(row) for row in got} == longest_earlier_runs(texts, min_lines)
+
+
 def test_strings_against_brute_force(spark):
     seen, want = {}, {}
     for doc_id, text in ordered(corpus()):

@@ -1,11 +1,16 @@
 """Removes later copies of line runs that occur more than once in a corpus.
 
-Every line becomes a number; equal runs of lines are then found by prefix doubling, the
-way a suffix array is built: suffixes that agree on their first k lines share a name, and
-the names of two neighbouring k-line pieces give the name for 2k lines. A name is the
-first place where its lines occur, so the suffixes with one name form the interval of the
-suffix array whose common prefix has that length, and all but the first are later copies.
-Only suffixes that still have a partner go into the next doubling.
+Every line becomes a number, and the suffixes of each document's line sequence are grouped
+by prefix doubling, the way a suffix array is built: suffixes that agree on their first k
+lines share a name, and the names of two neighbouring k-line pieces give the name for 2k
+lines. A name is the first place where its lines occur, so the suffixes with one name form
+an interval of the suffix array. Suffixes without a partner leave; doubling goes on until
+none is left.
+
+That tells every longest common prefix up to a factor of two. Halving steps then settle its
+length: each suffix tries to lengthen its prefix by half as many lines as before. Only
+suffixes whose interval has different lines in front take part, as all others lie inside a
+longer run. What remains are the maximal runs that an earlier place has too.
 """
 
 from __future__ import annotations
@@ -34,31 +39,110 @@ def _line_rows(docs: DataFrame, min_words: int) -> DataFrame:
         (F.size(F.split(F.trim("line"), SPACES)) >= min_words).alias("long"))
 
 
-def _named(rows: DataFrame, by: list[str]) -> DataFrame:
-    """Rows whose ``by`` occurs elsewhere too, with the first such place as ``name``.
+def _own() -> Column:
+    return F.struct(*KEY, "place")
 
-    The names are stored first: a join of two plain shuffles lets Spark split a line that
-    stands in a large share of all documents over many tasks.
+
+def _first_places(rows: DataFrame, by: list[str], name: str) -> DataFrame:
+    """The first place of every ``by`` that occurs more than once.
+
+    The result is stored: a join of two plain shuffles lets Spark split a line that stands
+    in a large share of all documents over many tasks.
+    """
+    return stored(rows.groupBy(*by).agg(F.min(_own()).alias(name), F.count("*").alias("n")).where("n > 1").drop("n"), "first-places")
+
+
+def _repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """Lines that occur more than once, each with the first such place as ``name``."""
+    rows = stored(_line_rows(docs, min_words), "lines")
+    return stored(rows.join(_first_places(rows, ["a", "b"], "name"), ["a", "b"]).drop("a", "b"), "repeated-lines")
+
+
+def _doubled(names: DataFrame, length: int) -> DataFrame:
+    """Adds ``before``, which tells the lines in front apart, and ``longer``, the name for twice the length."""
+    in_order = Window.partitionBy(*KEY).orderBy("place")
+    alone = F.struct(*KEY, (-1 - F.col("place")).alias("place"))  # equals no name
+    pairs = stored(names.withColumns({
+        "next": F.when(F.lead("place", length).over(in_order) == F.col("place") + length, F.lead("name", length).over(in_order)),
+        "before": F.when(F.lag("place").over(in_order) == F.col("place") - 1, F.lag("name").over(in_order)).otherwise(alone),
+    }), "run-pairs")
+    longer = _first_places(pairs.where("next is not null"), ["name", "next"], "longer")
+    return stored(pairs.join(longer, ["name", "next"], "left").drop("next"), "doubled-runs")
+
+
+def _ending(doubled: DataFrame, length: int) -> DataFrame:
+    """Suffixes whose common prefix with an earlier place ends before twice the length.
+
+    Where all of an interval's suffixes have the same line in front, they are left out.
+    """
+    rows = doubled.where(F.col("longer").isNull() | (F.col("longer") == _own()))
+    varied = rows.groupBy("name").agg(F.min("before").alias("x"), F.max("before").alias("y")).where("x <> y").select("name")
+    return rows.join(stored(varied, "interval-names"), "name", "left_semi").select(*KEY, "place", "name", F.lit(length).alias("n_lines"))
+
+
+def _lengthened(rows: DataFrame, names: DataFrame, step: int) -> DataFrame:
+    """Lengthens common prefixes by ``step`` lines where an earlier place has those lines too.
+
+    The first place of a longer run stays in its shorter one as well, since other suffixes
+    may share no more than that with it.
     """
-    own = F.struct(*KEY, "place")
-    first = rows.groupBy(*by).agg(F.min(own).alias("name"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return rows.join(stored(first, "names"), by).drop(*by)
+    ahead = names.select(*KEY, F.col("place").alias("at"), F.col("name").alias("next"))
+    tried = stored(rows.withColumn("at", F.col("place") + F.col("n_lines")).join(ahead, [*KEY, "at"], "left").drop("at"), "tried-runs")
+    by = ["name", "n_lines", "next"]
+    found = tried.join(_first_places(tried.where("next is not null"), by, "longer"), by, "left")
+    short, long = F.struct("name", "n_lines"), F.struct(F.col("longer").alias("name"), (F.col("n_lines") + step).alias("n_lines"))
+    states = F.when(F.col("longer").isNull(), F.array(short)).when(F.col("longer") == _own(), F.array(short, long)).otherwise(F.array(long))
+    return stored(found.select(*KEY, "place", F.explode(states).alias("state")).select(*KEY, "place", "state.*"), "lengthened-runs")
+
+
+def _maximal_runs(lines: DataFrame, min_lines: int) -> DataFrame:
+    """Maximal runs of at least ``min_lines`` lines that an earlier place (``name``) has too."""
+    # Repeated rows are one document. The first window needs no further shuffle after this one.
+    levels = [lines.repartition(*KEY).groupBy(*KEY, "place").agg(F.min("name").alias("name"))]
+    ending: list[DataFrame | None] = []
+    while True:
+        length = 1 << len(ending)
+        doubled = _doubled(levels[-1], length)
+        ending.append(_ending(doubled, length) if 2 * length > min_lines else None)
+        names = doubled.where("longer is not null").select(*KEY, "place", F.col("longer").alias("name"))
+        if names.isEmpty():
+            break
+        levels.append(names)
+    runs = ending.pop()
+    if runs is None:  # no run is as long as asked for
+        return levels[0].withColumn("n_lines", F.lit(0)).where("false")
+    while ending:
+        shorter = ending.pop()
+        runs = _lengthened(runs, levels[len(ending)], 1 << len(ending))
+        runs = runs if shorter is None else runs.unionByName(shorter)
+    before = Window.partitionBy(*KEY).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    end = F.col("place") + F.col("n_lines")
+    return runs.where((F.col("name") < _own()) & (F.col("n_lines") >= min_lines)).withColumn("reached", F.max(end).over(before)).where(
+        F.col("reached").isNull() | (end > F.col("reached"))).drop("reached")
+
+
+def find_repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+    """Every maximal run of lines that also starts at an earlier place.
+
+    Returns doc_id, line (number among the document's lines with a word, from 0), n_lines,
+    and first_doc_id and first_line, the first place where the whole run occurs. Maximal
+    means that no longer such run contains it. Earlier means a smaller doc_id (null first)
+    or an earlier line. Copies may overlap. Rows that repeat id and text are one document.
+    """
+    def shown(row_id: Column) -> Column:
+        return F.when(row_id != -(2**63), row_id)
+
+    runs = _maximal_runs(_repeated_lines(keyed(docs).select(*KEY, "text"), 1), min_lines)
+    return runs.select(shown(F.col(ROW_ID)).alias("doc_id"), F.col("place").alias("line"), "n_lines",
+                       shown(F.col(f"name.{ROW_ID}")).alias("first_doc_id"), F.col("name.place").alias("first_line"))
 
 
 def repeated_places(docs: DataFrame, min_lines: int = 2, min_words: int = 10) -> DataFrame:
     """Places (document, number of the line) that later copies of repeated runs cover."""
-    names = stored(_named(_line_rows(docs, min_words), ["a", "b"]), "repeated-lines")
-    later = F.col("name") < F.struct(*KEY, "place")
-    found = names.where(later & F.col("long")).select(*KEY, "place")
-    in_order, length = Window.partitionBy(*KEY).orderBy("place"), 1
-    while length < min_lines:
-        step = min(length, min_lines - length)
-        pairs = names.withColumns({
-            "next": F.lead("name", step).over(in_order), "at": F.lead("place", step).over(in_order),
-        }).where(F.col("at") == F.col("place") + step).withColumnRenamed("name", "this").drop("at")
-        names, length = stored(_named(pairs, ["this", "next"]), "repeated-runs"), length + step
-    runs = names.where(later).select(*KEY, F.explode(F.sequence("place", F.col("place") + min_lines - 1)).alias("place"))
-    return found.union(runs)
+    lines = _repeated_lines(docs, min_words)
+    runs = _maximal_runs(lines, min_lines)
+    return lines.where((F.col("name") < _own()) & F.col("long")).select(*KEY, "place").union(
+        runs.select(*KEY, F.explode(F.sequence("place", F.col("place") + F.col("n_lines") - 1)).alias("place")))
 
 
 def _rewritten(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
