@@ -115,6 +115,15 @@ def test_contexts_find_unseen_identifiers(spark):
     assert [(r._row_id, r.kind, r.start, r.end) for r in spans] == [(50, "phone", 11, 20)]
 
 
+def test_contexts_find_grouped_numbers_and_written_out_addresses(spark):
+    # Made-up contacts; no real person is named.
+    docs = [(k, f"call +49 30 55501{k} today") for k in range(5)] + [(k, f"mailbox user{k}@example.com please") for k in range(10, 15)]
+    docs += [(20, "call 030 555 777 today"), (21, "mailbox jane(at)example.com please"), (22, "scores were 11 12 13 again"), (23, "see f(x) at noon")]
+    spans = personal_data.find_personal_data(spark.createDataFrame(docs, "doc_id long, text string")).where("not base").collect()
+    texts = dict(docs)
+    assert {(r.kind, texts[r[0]][r.start:r.end]) for r in spans} == {("phone", "030 555 777"), ("email", "jane(at)example.com")}
+
+
 def test_found_identifiers_teach_new_contexts(spark):
     # Made-up contacts: seeds teach "phone:", numbers found by it teach "(desk)", which alone marks the last one.
     docs = [(k, f"text {k} phone: +1 555 {1000 + k} {2000 + k} end") for k in range(12)]

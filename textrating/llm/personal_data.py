@@ -3,9 +3,10 @@
 The fixed patterns give seed entities. The words next to seeds become lexical patterns,
 and each pattern is scored against all other places where its word occurs in the corpus,
 so that a common word gains nothing from standing next to a few seeds. Patterns and
-tokens that hold a digit form a graph; scores pass from entities to patterns and back for
-a few rounds. Tokens that good patterns support become entities too, and the words next to
-those make new patterns in the next round.
+candidates form a graph; scores pass from entities to patterns and back for a few rounds.
+Candidates that good patterns support become entities too, and the words next to those make
+new patterns in the next round. Candidates are words that hold a digit, numbers written in
+groups, and words shaped like an address, as in name(at)host.
 """
 
 from __future__ import annotations
@@ -24,7 +25,12 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-TOKEN = r"(?<![^\x20\x09-\x0D])[^0-9\x20\x09-\x0D]*+[0-9][^\x20\x09-\x0D]*+"
+#: What may turn out to be personal data by its context: two to eight groups of digits, an address, or a word with a digit.
+_GROUP = r"\(?[0-9][0-9()./-]*+(?![^\x20\x09-\x0D,;:!?])"
+_AT = r"(?:@|[(\[{][Aa][Tt][)\]}])"
+TOKEN = (r"(?<![^\x20\x09-\x0D])(?:" + _GROUP + r"(?:\x20" + _GROUP + r"){1,7}+"
+         r"|(?:(?!" + _AT + r")[^\x20\x09-\x0D])++" + _AT + r"[^\x20\x09-\x0D]++"
+         r"|[^0-9\x20\x09-\x0D]*+[0-9][^\x20\x09-\x0D]*+)")
 KINDS = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}
 
 CONTEXT_CHARS = 80
@@ -66,7 +72,7 @@ def _matches(kind: str, text: Column, pattern: str) -> Column:
 
 
 def find_matches(docs: DataFrame) -> DataFrame:
-    """Every match of the fixed patterns and every token with a digit, with its place and neighbours."""
+    """Every match of the fixed patterns and every candidate, with its place and neighbours."""
     from pyspark.sql import Window
 
     none = F.array().cast("array<struct<kind:string,i:int,value:string,gap:int,left:string,right:string>>")
@@ -75,7 +81,7 @@ def find_matches(docs: DataFrame) -> DataFrame:
              "card": text.rlike(r"[0-9][ -]?[0-9][ -]?[0-9]"), "token": F.lit(True)}
     found = [F.when(marks[kind], _matches(kind, text, pattern)).otherwise(none)
              for kind, pattern in (KINDS | {"token": TOKEN}).items()]
-    rows = docs.where(text.rlike("[0-9@]")).select(*KEY, F.explode(F.concat(*found)).alias("m")).select(*KEY, "m.*")
+    rows = docs.where(text.rlike("[0-9]|" + _AT)).select(*KEY, F.explode(F.concat(*found)).alias("m")).select(*KEY, "m.*")
     until = Window.partitionBy(*KEY, "kind").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.length("value")).over(until)
     return rows.withColumn("end", end).withColumn("start", F.col("end") - F.length("value")).where(
