@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from textrating.operators import corpus, hashing, tfidf
-from textrating.operators.text import add_tokens, english_stop_words, featurizer
+from textrating.operators.text import add_tokens, english_stop_words, featurizer, fit_and_featurize
 
 TOKEN_CASES = [
     ("The food was NOT good", ["the", "food", "was", "not", "good"], ["food", "good"], ["food good"]),
@@ -133,3 +133,23 @@ def test_vocabulary_orders_by_count_then_bytes(spark):
         [(1, ["b", "a", "b", "c"]), (2, ["a", "b", ""]), (3, ["é", "z", ""])], "line_no bigint, tokens array<string>")
     got = [(r["index"], r.term, r.term_count, r.doc_freq) for r in corpus.vocabulary(df, 4).orderBy("index").collect()]
     assert got == [(0, "b", 3, 2), (1, "", 2, 2), (2, "a", 2, 2), (3, "c", 1, 1)]
+
+
+def test_fitting_and_featurizing_read_each_text_once(spark):
+    texts = ["good soup", "bad soup and bread", "good good bread", "quiet place"]
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def read(text):
+        reads.add(1)
+        return text
+
+    rows = spark.createDataFrame([(k, text) for k, text in enumerate(texts)], "line_no int, text string")
+    once = fit_and_featurize(rows.withColumn("text", read.asNondeterministic()("text")), 64, ("line_no",), F.col("line_no") < 3)
+    try:
+        found = {r.line_no: r.features for r in once.rows.collect()}
+    finally:
+        once.release()
+    assert reads.value == len(texts)
+    stock = featurizer(64).fit(rows.where("line_no < 3"))
+    assert found == {r.line_no: r.features for r in stock.transform(rows).collect()}
