@@ -43,6 +43,17 @@ def test_a_forest_is_as_good_as_the_stock_forest_and_repeats(rows, make):
     assert ours < 1.3 * theirs + 0.01
 
 
+def test_models_share_rows_packed_once(rows):
+    tree, forest = tree_regressor(4, 42), forest_regressor(5, 4, 42)
+    packed = tree.binned(rows)
+    try:
+        assert (packed.count, packed.mean) == (600, pytest.approx(rows.agg(F.avg("label")).first()[0]))
+        for trees in (tree, forest):
+            assert trees.fit(packed).toDebugString.split("\n")[1:] == trees.fit(rows).toDebugString.split("\n")[1:]
+    finally:
+        packed.release()
+
+
 def test_cost_follows_the_entries_and_not_the_width(spark):
     width = 200_000
     made = [(float(k % 2), Vectors.sparse(width, {k % 2 * (width - 1): 1.0})) for k in range(100)]
