@@ -59,3 +59,23 @@ def test_cost_follows_the_entries_and_not_the_width(spark):
     made = [(float(k % 2), Vectors.sparse(width, {k % 2 * (width - 1): 1.0})) for k in range(100)]
     model = tree_regressor(3, 42).fit(spark.createDataFrame(made, ["label", "features"]))
     assert model.depth == 1 and model.numFeatures == width
+
+
+def test_a_wide_forest_takes_one_pass_for_each_level(spark):
+    """Nodes only add up the features that they consider, so many of them fit in one pass."""
+    width, draw = 50_000, random.Random(3)
+    made = [(float(k % 2), 1.0, Vectors.sparse(width, {i: draw.choice([1.0, 2.0]) for i in range(k % 100, width, 100)})) for k in range(200)]
+    forest, passes = forest_classifier(50, 1, 42), []
+    packed = forest.binned(spark.createDataFrame(made, ["class_index", "weight", "features"]))
+
+    class Counted:
+        def mapInArrow(self, *args):
+            passes.append(args)
+            return blocks.mapInArrow(*args)
+
+    blocks, packed.blocks = packed.blocks, Counted()
+    try:
+        nodes, count = forest._grow(packed)
+    finally:
+        blocks.unpersist()
+    assert (count, len(passes)) == (50, 2) and all(node.totals[0] > 0 for node in nodes)
