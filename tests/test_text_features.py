@@ -153,3 +153,11 @@ def test_fitting_and_featurizing_read_each_text_once(spark):
     assert reads.value == len(texts)
     stock = featurizer(64).fit(rows.where("line_no < 3"))
     assert found == {r.line_no: r.features for r in stock.transform(rows).collect()}
+
+
+def test_counting_terms_forms_them_once(spark):
+    tokens = add_tokens(spark.createDataFrame([(1, "the and"), (2, "good food")], "line_no bigint, text string"))
+    found = hashing.hash_collisions(tokens, 2048)
+    assert found.agg(F.sum("distinct_terms"), F.sum("occurrences")).first() == (3, 3)
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [line for line in plan if "Filter" in line and "UDF" in line]
