@@ -79,3 +79,12 @@ def test_a_wide_forest_takes_one_pass_for_each_level(spark):
     finally:
         blocks.unpersist()
     assert (count, len(passes)) == (50, 2) and all(node.totals[0] > 0 for node in nodes)
+
+
+def test_more_rows_are_dealt_over_more_tasks(rows, monkeypatch):
+    monkeypatch.setattr("textrating.operators.trees.MOST_ROWS_PER_TASK", 50)
+    packed = tree_regressor(1, 42).binned(rows)
+    try:
+        assert packed.blocks.rdd.getNumPartitions() == 12
+    finally:
+        packed.release()
