@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from textrating.operators import corpus, hashing, tfidf
-from textrating.operators.text import add_tokens, english_stop_words, featurizer, fit_and_featurize
+from textrating.operators.text import add_tokens, count_terms, english_stop_words, featurizer, fit_and_featurize
+from textrating.plans import text_features
 
 TOKEN_CASES = [
     ("The food was NOT good", ["the", "food", "was", "not", "good"], ["food", "good"], ["food good"]),
@@ -161,3 +164,20 @@ def test_counting_terms_forms_them_once(spark):
     assert found.agg(F.sum("distinct_terms"), F.sum("occurrences")).first() == (3, 3)
     plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
     assert not [line for line in plan if "Filter" in line and "UDF" in line]
+
+
+def test_counts_formed_in_batches_equal_those_of_the_stock_stages(spark):
+    # Made-up texts: white space of all kinds, empty words, stop words in capitals, and letters with unusual lower cases.
+    texts = ["", " ", "  a", "a  ", "a \t b", "The", "the and", " x y", "\u0130stanbul IS nice", "\u039a\u0391\u039b\u039f\u03a3 \u039f\u0394\u039f\u03a3.",
+             "a\u03a3 b", "\U0001f600 Good   food", "x" * 40, "a\x0bb\x0cc\rd", "\x00 a", "\ua7c0 b", "   \u03a3  ", None, "good food good food"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "line_no bigint, text string")
+    for width in (7, 2048):
+        stages = featurizer(width).getStages()[:-1]
+        stock = {r.line_no: r.tf for r in PipelineModel(stages).transform(rows).collect()}
+        assert {r.line_no: r.tf for r in count_terms(stages, rows, ("line_no",)).collect()} == stock
+
+
+def test_features_of_reviews_take_no_java_strings(spark, data_dir):
+    """Stop words, pairs and hashing as stages of their own take most of the time on large dumps."""
+    plan = text_features.featurize(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from textrating.functions.split import TEST, TRAIN
 from textrating.functions.vectors import vector_entries
-from textrating.operators import corpus, hashing, tfidf
-from textrating.operators.text import add_tokens, featurizer
+from textrating.operators import corpus, hashing, text, tfidf
+from textrating.operators.text import add_tokens, fit_featurizer
 from textrating.plans.common import (
     DEFAULT_FRACTION, DEFAULT_NUM_FEATURES, DEFAULT_SEED, loaded_reviews, side, split_reviews,
 )
@@ -56,7 +56,7 @@ def fitted_featurizer(spark: SparkSession, base_dir: str, num_features: int = DE
                       fraction: float = DEFAULT_FRACTION, seed: int = DEFAULT_SEED):
     """(split reviews, featurizer fitted on their train side)."""
     reviews = split_reviews(spark, base_dir, fraction, seed)
-    return reviews, featurizer(num_features).fit(side(reviews, TRAIN))
+    return reviews, fit_featurizer(side(reviews, TRAIN), num_features)
 
 
 def idf_weights(spark: SparkSession, base_dir: str, num_features: int = DEFAULT_NUM_FEATURES,
@@ -70,7 +70,7 @@ def featurize(spark: SparkSession, base_dir: str, num_features: int = DEFAULT_NU
               fraction: float = DEFAULT_FRACTION, seed: int = DEFAULT_SEED) -> DataFrame:
     """TF-IDF entries of both sides, with weights fitted on the train side only."""
     reviews, model = fitted_featurizer(spark, base_dir, num_features, fraction, seed)
-    return tfidf.tfidf_entries(model.transform(reviews), keep=("line_no", "side")).select(
+    return tfidf.tfidf_entries(text.featurize(model, reviews, ("line_no", "side")), keep=("line_no", "side")).select(
         "line_no", "side", "bucket", "weight"
     )
 
