@@ -79,8 +79,8 @@ def unseen_test_buckets(spark: SparkSession, base_dir: str, num_features: int =
                         fraction: float = DEFAULT_FRACTION, seed: int = DEFAULT_SEED) -> DataFrame:
     """Buckets used by test reviews but by no train review, with their (largest) IDF weight."""
     reviews, model = fitted_featurizer(spark, base_dir, num_features, fraction, seed)
-    test_entries = hashing.tf_entries(add_tokens(side(reviews, TEST)), num_features)
-    test_rows = test_entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("test_rows"))
+    counts = text.count_terms(model.stages[:-1], side(reviews, TEST), ())
+    test_rows = counts.select(F.explode(vector_entries("tf")["index"]).alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("test_rows"))
     unseen = tfidf.idf_table(spark, model).where(F.col("doc_freq") == 0).select("bucket", "idf")
     return test_rows.join(F.broadcast(unseen), "bucket").select("bucket", "test_rows", "idf")
 
